@@ -214,3 +214,10 @@ def site_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.coalesce(F.col("unmatched_headers"), zero).cast("bigint").alias("unmatched_headers"),
         )
     )
+
+
+def notebook_cleaning_recipe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every readable file's rows cleaned by the exploratory notebook's recipe (exact renames, recodes, flags)."""
+    from riskloom.operators.recipes import recipe_rows
+
+    return recipe_rows(Layers(spark, tables_dir).cells)

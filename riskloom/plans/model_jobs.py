@@ -283,3 +283,70 @@ def draw_candidates(n: int = spec.TUNING_CANDIDATES, seed: int = spec.SEED) -> l
             code //= size
         out.append(params)
     return out
+
+
+TUNING_SCHEMA = (
+    "candidate int, n_estimators int, max_depth int, learning_rate double, subsample double, colsample double, "
+    "min_child_weight double, gamma double, mean_average_precision double, rank int"
+)
+
+
+def _search(spark: SparkSession, tables_dir: str, parallelism: int | None) -> DataFrame:
+    from concurrent.futures import ThreadPoolExecutor
+
+    layers = Layers(spark, tables_dir)
+    train = layers.labelled_with_split().where(F.col("split") == "train")
+    candidates = draw_candidates()
+    folds = []
+    for k in range(spec.N_FOLDS):
+        fit_rows, valid_rows = train.where(F.col("fold") != k), train.where(F.col("fold") == k)
+        state = FT.fit_preprocessing(fit_rows)
+        counts = fit_rows.agg(F.count_if(F.col(spec.LABEL_COLUMN) == 0).alias("neg"),
+                              F.count_if(F.col(spec.LABEL_COLUMN) == 1).alias("pos")).first()
+        weight = TR.class_weight(int(counts["neg"]), int(counts["pos"]))
+        vectors = TR.with_weight(TR.assemble(state.transform(fit_rows, keep=KEEP)), weight)
+        vectors = vectors.select(*KEEP, "features", "weight").persist(StorageLevel.MEMORY_AND_DISK)
+        valid = TR.assemble(state.transform(valid_rows, keep=KEEP)).persist(StorageLevel.MEMORY_AND_DISK)
+        folds.append((vectors, valid))
+
+    def fold_score(task: tuple[int, int]) -> tuple[int, int, float]:
+        c, k = task
+        vectors, valid = folds[k]
+        model = TR.classifier(candidates[c]).fit(vectors)
+        scored = model.transform(valid).select(F.col(spec.LABEL_COLUMN).alias("y"), TR.probability().alias("s"))
+        return c, k, EV.average_precision(scored).first()["average_precision"]
+
+    tasks = [(c, k) for c in range(len(candidates)) for k in range(spec.N_FOLDS)]
+    workers = parallelism or spark.sparkContext.defaultParallelism
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+            results = list(pool.map(fold_score, tasks))
+    finally:
+        for vectors, valid in folds:
+            vectors.unpersist()
+            valid.unpersist()
+    per_candidate: dict[int, list[float]] = {}
+    for c, _, ap in results:
+        per_candidate.setdefault(c, []).append(0.0 if ap is None else ap)
+    means = {c: sum(v) / len(v) for c, v in per_candidate.items()}
+    order = sorted(means, key=lambda c: (-means[c], c))
+    ranks = {c: i + 1 for i, c in enumerate(order)}
+    rows = []
+    for c, p in enumerate(candidates):
+        rows.append((c, int(p["n_estimators"]), int(p["max_depth"]), float(p["learning_rate"]), float(p["subsample"]),
+                     float(p["colsample"]), float(p["min_child_weight"]), float(p["gamma"]), means[c], ranks[c]))
+    best = ModelRun(spark, tables_dir, candidates[order[0]])
+    best.ensure()
+    return spark.createDataFrame(rows, TUNING_SCHEMA)
+
+
+def tune_risk_model(spark: SparkSession, tables_dir: str, parallelism: int | None = None) -> DataFrame:
+    """Randomised search of 20 grid settings by 3-fold stratified CV on average precision; best refitted.
+
+    Preprocessing is fitted inside each fold's training part, once per fold;
+    the 60 (candidate, fold) fits are submitted concurrently so the cluster
+    runs several tree builds at a time. The best settings are refitted on all
+    training rows and saved as a bundle.
+    """
+    path = workspace(spark, tables_dir, "models", "tuning")
+    return materialize(spark, path, lambda: _search(spark, tables_dir, parallelism))

@@ -158,3 +158,28 @@ def alias_keys() -> dict[str, str]:
         for spelling in spellings:
             out.setdefault(header_key(spelling), canonical)
     return out
+
+
+# The exploratory notebook's own recipe: exact, case-sensitive header renames
+# (its 'Breast' -> breastfeeding entry is left out: that column holds the side).
+NOTEBOOK_RENAMES: dict[str, str] = {
+    "BMI": "imc", "bmi": "imc", "imc": "imc",
+    "Weight": "weight", "weight": "weight",
+    "Age": "age", "age": "age",
+    "Menarche": "menarche", "menarche": "menarche",
+    "Menopause": "menopause", "menopause": "menopause",
+    "AgeFirstBirth": "agefirst", "agefirst": "agefirst",
+    "Children": "children", "children": "children",
+    "Breastfeeding": "breastfeeding", "breastfeeding": "breastfeeding",
+    "RelativesBC": "nrelbc", "nrelbc": "nrelbc",
+    "Exercise": "exercise", "exercise": "exercise",
+    "Alcohol": "alcohol", "alcohol": "alcohol",
+    "Tobacco": "tobacco", "tobacco": "tobacco",
+    "Allergies": "allergies", "allergies": "allergies",
+    "Cancer": "cancer", "cancer": "cancer",
+}
+# Its value recode of yes/no words for the binary columns and the label.
+NOTEBOOK_RECODE: dict[str, float] = {"Yes": 1.0, "No": 0.0, "Y": 1.0, "N": 0.0, "yes": 1.0, "no": 0.0}
+NOTEBOOK_RECODED_COLUMNS: tuple[str, ...] = ("menopause", "breastfeeding", "exercise", "alcohol", "tobacco", "cancer")
+# Presence flags: 0 when missing or the column's negative word (lower-cased), else 1.
+NOTEBOOK_PRESENCE_NEGATIVES: dict[str, tuple[str, ...]] = {"allergies": ("no",), "nrelbc": ("none",)}
