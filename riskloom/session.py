@@ -15,6 +15,8 @@ import tempfile
 from pyspark.sql import SparkSession
 
 _WORKSPACE_NAME = "riskloom"
+# Optional session setting that places the workspace elsewhere than the checkpoint folder.
+WORKSPACE_CONF = "riskloom.workspace.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -52,10 +54,12 @@ def _input_key(spark: SparkSession, tables_dir: str) -> str:
 def workspace(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     """A stable folder for one input folder's derived state, under the checkpoint root.
 
-    The checkpoint directory that Spark registers gets a per-application
-    suffix, so the stable workspace sits next to it under the configured root.
+    The root is ``riskloom.workspace.dir`` when the session sets it, else the
+    configured ``spark.checkpoint.dir``. The folder is keyed by this code's
+    version and the input files' sizes and times, so a change to either
+    never reuses stale tables.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get(WORKSPACE_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
     root = configured or os.path.dirname(checkpoint_root(spark).rstrip("/"))
     key = _input_key(spark, tables_dir)
     return "/".join([root.rstrip("/"), _WORKSPACE_NAME, CODE_VERSION, key, *parts])

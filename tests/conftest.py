@@ -45,5 +45,5 @@ def tables_small(data_root) -> str:
 def workspace_root(spark) -> str:
     """A fresh checkpoint root for jobs that write state, so tests never reuse earlier results."""
     root = tempfile.mkdtemp(prefix="riskloom-test-workspace-")
-    spark.conf.set("spark.checkpoint.dir", root)
+    spark.conf.set("riskloom.workspace.dir", root)
     return root
