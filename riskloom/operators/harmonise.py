@@ -4,10 +4,10 @@ Steps, all as DataFrame operators:
 
 1. resolve each raw header to a canonical column (an alias match, or the
    site's own diagnosis header);
-2. pivot the long cells of each data row into the 15 canonical raw texts,
-   taking the first non-missing cell in header order where two headers map to
-   one column. The cells of one row come out of one decoding task, so the
-   partial aggregation collapses them before the shuffle;
+2. pick each data row's 15 canonical raw texts from its cells, the first
+   non-missing cell in header order where two headers map to one column. The
+   header positions are a small per-file table joined by file, so data rows
+   are never shuffled for this;
 3. clean the texts (numbers, yes/no tokens, side, site-specific label tokens,
    the site's menopause coding);
 4. drop rows whose 13 features are all missing, and keep equal rows once.
@@ -68,23 +68,58 @@ def resolved_cells(cells: DataFrame, sites: DataFrame) -> DataFrame:
     return resolve(cells, sites)
 
 
-def canonical_raw_rows(cells: DataFrame) -> DataFrame:
-    """One row per data row: the raw text of each canonical column, first non-missing in header order.
+def column_positions(headers: DataFrame, target: Column) -> DataFrame:
+    """(upload_id, positions): per file, a map from target column to its 1-based header positions, in order.
 
-    Every data row is kept, also one with no canonical column at all, so row
-    counts here equal the files' row counts.
+    ``target`` is an expression over ``header`` (and the site registry
+    columns) giving the column a header feeds, or NULL.
     """
-    kept = cells.where(F.col("canonical").isNotNull() | (F.col("col_number") == 1))
+    return (
+        headers.withColumn("_target", target)
+        .where(F.col("_target").isNotNull())
+        .groupBy("upload_id", "_target")
+        .agg(F.sort_array(F.collect_list("col_number")).alias("_pos"))
+        .groupBy("upload_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("_target", "_pos"))).alias("positions"))
+    )
 
-    def first_in_header_order(name: str) -> Column:
-        pick = (F.col("canonical") == name) & F.col("value").isNotNull()
-        return F.min_by(F.col("value"), F.when(pick, F.col("col_number"))).alias(name)
 
-    return kept.groupBy("upload_id", "site_id", "row_number").agg(
-        *[first_in_header_order(name) for name in spec.COHORT_COLUMNS]
+def first_present(values: Column, positions: Column) -> Column:
+    """The first non-missing value among the given 1-based positions of a row, else NULL."""
+    picked = F.transform(F.coalesce(positions, F.array().cast("array<int>")), lambda p: F.try_element_at(values, p))
+    return F.try_element_at(F.filter(picked, lambda x: x.isNotNull()), F.lit(1))
+
+
+def pick_columns(rows: DataFrame, positions: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Data rows as (upload_id, site_id, row_number, one raw text per column).
+
+    Each column takes the first non-missing cell in header order among the
+    headers that feed it. The per-file positions are joined by file (a small
+    table), so no data row is shuffled.
+    """
+    from riskloom.sources.intake import with_file_table
+
+    joined = with_file_table(rows, positions)
+    return joined.select(
+        "upload_id", "site_id", "row_number",
+        *[first_present(F.col("values"), F.col("positions")[c]).alias(c) for c in columns],
     )
 
 
+def canonical_positions(headers: DataFrame, sites: DataFrame) -> DataFrame:
+    """Per file, the header positions feeding each canonical column."""
+    return column_positions(resolve(headers, sites), F.col("canonical"))
+
+
+def canonical_raw_rows(rows: DataFrame, headers: DataFrame, sites: DataFrame) -> DataFrame:
+    """One row per data row: the raw text of each canonical column, first non-missing in header order.
+
+    Every data row is kept, also one with no canonical column at all, so row
+    counts here equal the files' row counts.
+    """
+    return pick_columns(rows, canonical_positions(headers, sites), spec.COHORT_COLUMNS)
+
+
 def clean_rows(raw_rows: DataFrame, sites: DataFrame) -> DataFrame:
     """Typed, cleaned values of every data row, before dropping empty and repeated rows.
 

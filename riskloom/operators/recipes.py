@@ -17,22 +17,13 @@ from riskloom.functions.cleaning import strict_number
 RECIPE_COLUMNS = spec.FEATURES + (spec.LABEL_COLUMN,)
 
 
-def renamed_cells(cells: DataFrame) -> DataFrame:
-    """Cells with ``target``: the notebook column their header renames to exactly, else NULL."""
-    pairs = [x for k, v in sorted(spec.NOTEBOOK_RENAMES.items()) for x in (F.lit(k), F.lit(v))]
-    return cells.withColumn("target", F.try_element_at(F.create_map(*pairs), F.col("header")))
-
-
-def recipe_rows(cells: DataFrame) -> DataFrame:
+def recipe_rows(rows: DataFrame, headers: DataFrame) -> DataFrame:
     """One row per data row of every readable file, cleaned by the notebook's recipe."""
-    named = renamed_cells(cells)
-    kept = named.where(F.col("target").isNotNull() | (F.col("col_number") == 1))
+    from riskloom.operators.harmonise import column_positions, pick_columns
 
-    def first_value(name: str) -> Column:
-        pick = (F.col("target") == name) & F.col("value").isNotNull()
-        return F.min_by(F.col("value"), F.when(pick, F.col("col_number"))).alias(name)
-
-    raw = kept.groupBy("upload_id", "site_id", "row_number").agg(*[first_value(c) for c in RECIPE_COLUMNS])
+    pairs = [x for k, v in sorted(spec.NOTEBOOK_RENAMES.items()) for x in (F.lit(k), F.lit(v))]
+    target = F.try_element_at(F.create_map(*pairs), F.col("header"))
+    raw = pick_columns(rows, column_positions(headers, target), RECIPE_COLUMNS)
     recode = F.create_map(*[x for k, v in spec.NOTEBOOK_RECODE.items() for x in (F.lit(k), F.lit(str(v)))])
     out: list[Column] = [F.col("upload_id"), F.col("site_id"), F.col("row_number")]
     for c in RECIPE_COLUMNS:

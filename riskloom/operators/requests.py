@@ -107,8 +107,13 @@ def decode_body(body: Column) -> Column:
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per request_id; re-deliveries are byte-identical copies."""
-    return requests.dropDuplicates(["request_id"])
+    """One row per request_id.
+
+    A re-delivery repeats the whole row byte for byte, so whole-row distinct
+    is the same as one row per request_id; grouping by every column keeps the
+    de-duplication a hash aggregation (partial, then final) with no sort.
+    """
+    return requests.distinct()
 
 
 def decoded(requests: DataFrame) -> DataFrame:

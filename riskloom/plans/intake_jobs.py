@@ -220,4 +220,5 @@ def notebook_cleaning_recipe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every readable file's rows cleaned by the exploratory notebook's recipe (exact renames, recodes, flags)."""
     from riskloom.operators.recipes import recipe_rows
 
-    return recipe_rows(Layers(spark, tables_dir).cells)
+    layers = Layers(spark, tables_dir)
+    return recipe_rows(layers.rows, layers.headers)

@@ -1,6 +1,6 @@
 """The written tables every job builds on, each computed once per input folder.
 
-``records``  every decoded file: status lines, header cells and data cells
+``records``  every decoded file: status lines with headers, and data rows with their cells
 ``cleaned``  one cleaned row per data row, before dropping empty and repeated rows
 ``cohort``   the canonical cohort: non-empty rows, equal rows kept once
 ``labelled`` cohort rows with a 0/1 label and a stable ``row_id``
@@ -73,6 +73,10 @@ class Layers:
     def cells(self) -> DataFrame:
         return intake.upload_cells(self.records)
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        return intake.data_rows(self.records)
+
     @cached_property
     def resolved_cells(self) -> DataFrame:
         return H.resolved_cells(self.cells, self.sites)
@@ -87,7 +91,7 @@ class Layers:
         return materialize(
             self.spark,
             self.path("cleaned_rows"),
-            lambda: H.clean_rows(H.canonical_raw_rows(self.resolved_cells), self.sites),
+            lambda: H.clean_rows(H.canonical_raw_rows(self.rows, self.headers, self.sites), self.sites),
         )
 
     @cached_property

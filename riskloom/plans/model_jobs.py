@@ -144,35 +144,30 @@ def scored_requests(spark: SparkSession, tables_dir: str, bundle: TR.Bundle | No
 
 
 def assess(dec: DataFrame, bundle: TR.Bundle) -> DataFrame:
-    """Assessment of decoded requests: probability, band, percent, cuts, advice codes, or an error."""
+    """Assessment of decoded requests: probability, band, percent, cuts, advice codes, or an error.
+
+    One projection over all requests: a quarantined request passes through
+    the model on filled values and then has every model output set to NULL,
+    so bodies are decoded once and nothing is unioned or joined.
+    """
     cleaned = RQ.cleaned_features(dec, keep=("request_id", "site_id", "kind", "threshold_high", "threshold_medium"))
-    good = cleaned.where(F.col("kind").isin("named", "positional"))
-    good = good.select(*[F.col(c).alias(f"raw_{c}") if c in spec.FEATURES else F.col(c) for c in good.columns])
-    scored = TR.score(bundle.model, bundle.state, good, keep=list(good.columns), source_prefix="raw_")
+    cleaned = cleaned.select(*[F.col(c).alias(f"raw_{c}") if c in spec.FEATURES else F.col(c) for c in cleaned.columns])
+    scored = TR.score(bundle.model, bundle.state, cleaned, keep=list(cleaned.columns), source_prefix="raw_")
     scored = with_thresholds(scored, bundle.threshold)
+    error = F.when(F.col("kind").isin(*RQ.BAD_REASONS), F.col("kind"))
+    ok = error.isNull()
     band = SC.risk_band(F.col("proba"), F.col("threshold_high"), F.col("threshold_medium"))
-    ok = scored.select(
-        "request_id", "site_id", "proba",
-        SC.band_prediction(band).alias("pred"),
-        SC.percent(F.col("proba"), 2).alias("risk_percent"),
-        band.alias("risk_category"),
-        "threshold_high", "threshold_medium",
-        _lifestyle("raw_").alias("lifestyle"),
-        SC.medical_codes(F.col("proba"), F.col("raw_nrelbc")).alias("medical"),
-        F.lit(None).cast("string").alias("error"),
-    )
-    bad = with_thresholds(dec.where(F.col("kind").isin(*RQ.BAD_REASONS)), bundle.threshold).select(
+    return scored.select(
         "request_id", "site_id",
-        F.lit(None).cast("double").alias("proba"),
-        F.lit(None).cast("int").alias("pred"),
-        F.lit(None).cast("double").alias("risk_percent"),
-        F.lit(None).cast("string").alias("risk_category"),
+        F.when(ok, F.col("proba")).alias("proba"),
+        F.when(ok, SC.band_prediction(band)).alias("pred"),
+        F.when(ok, SC.percent(F.col("proba"), 2)).alias("risk_percent"),
+        F.when(ok, band).alias("risk_category"),
         "threshold_high", "threshold_medium",
-        F.lit(None).cast("array<string>").alias("lifestyle"),
-        F.lit(None).cast("array<string>").alias("medical"),
-        F.col("kind").alias("error"),
+        F.when(ok, _lifestyle("raw_")).alias("lifestyle"),
+        F.when(ok, SC.medical_codes(F.col("proba"), F.col("raw_nrelbc"))).alias("medical"),
+        error.alias("error"),
     )
-    return ok.unionByName(bad)
 
 
 def score_requests_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

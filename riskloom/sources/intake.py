@@ -25,14 +25,15 @@ from pyspark.sql import functions as F
 from riskloom import spec
 from riskloom.session import ship_package
 
-# One parsed record: a per-file status line, one header cell or one data cell.
+# One parsed record: a per-file status line (with the header cells of a readable file), or one
+# data row with its cells in header order.
 PARSED_SCHEMA = (
     "upload_id bigint, site_id bigint, record string, status string, n_rows bigint, n_columns int, "
-    "row_number bigint, col_number int, header string, value string"
+    "row_number bigint, cells array<string>"
 )
 
 _MISSING = frozenset(spec.MISSING_TOKENS)
-_CELLS_PER_BATCH = 200_000
+_ROWS_PER_BATCH = 20_000
 _SHEET_NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
@@ -175,10 +176,20 @@ def _cell_value(raw):
     return raw
 
 
-def _parse_partition(batches: Iterator[pd.DataFrame], emit_cells: bool) -> Iterator[pd.DataFrame]:
+def _parse_partition(batches: Iterator[pd.DataFrame], emit_rows: bool) -> Iterator[pd.DataFrame]:
     columns = [f.split(" ")[0] for f in PARSED_SCHEMA.split(", ")]
     out: dict[str, list] = {c: [] for c in columns}
 
+    def add(upload_id, site_id, record, status=None, n_rows=None, n_columns=None, row_number=None, cells=None):
+        out["upload_id"].append(upload_id)
+        out["site_id"].append(site_id)
+        out["record"].append(record)
+        out["status"].append(status)
+        out["n_rows"].append(n_rows)
+        out["n_columns"].append(n_columns)
+        out["row_number"].append(row_number)
+        out["cells"].append(cells)
+
     def flush():
         frame = pd.DataFrame(out, columns=columns)
         for c in columns:
@@ -192,46 +203,16 @@ def _parse_partition(batches: Iterator[pd.DataFrame], emit_cells: bool) -> Itera
             try:
                 header, rows = decode_table(fmt, bytes(content))
             except UnreadableFile:
-                status, header, rows = "unreadable", None, None
-            else:
-                status = "ok"
-            out["upload_id"].append(upload_id)
-            out["site_id"].append(site_id)
-            out["record"].append("file")
-            out["status"].append(status)
-            out["n_rows"].append(None if rows is None else len(rows))
-            out["n_columns"].append(None if header is None else len(header))
-            for c in ("row_number", "col_number", "header", "value"):
-                out[c].append(None)
-            if header is None:
+                add(upload_id, site_id, "file", status="unreadable")
                 continue
-            for j, name in enumerate(header):
-                out["upload_id"].append(upload_id)
-                out["site_id"].append(site_id)
-                out["record"].append("header")
-                out["status"].append(None)
-                out["n_rows"].append(None)
-                out["n_columns"].append(None)
-                out["row_number"].append(None)
-                out["col_number"].append(j + 1)
-                out["header"].append(name)
-                out["value"].append(None)
-            if not emit_cells:
+            add(upload_id, site_id, "file", "ok", len(rows), len(header), cells=header)
+            if not emit_rows:
                 continue
             width = len(header)
             for r, row in enumerate(rows, start=1):
-                for j in range(width):
-                    out["upload_id"].append(upload_id)
-                    out["site_id"].append(site_id)
-                    out["record"].append("cell")
-                    out["status"].append(None)
-                    out["n_rows"].append(None)
-                    out["n_columns"].append(None)
-                    out["row_number"].append(r)
-                    out["col_number"].append(j + 1)
-                    out["header"].append(header[j])
-                    out["value"].append(_cell_value(row[j]) if j < len(row) else None)
-                if len(out["record"]) >= _CELLS_PER_BATCH:
+                values = [_cell_value(row[j]) if j < len(row) else None for j in range(width)]
+                add(upload_id, site_id, "row", row_number=r, cells=values)
+                if len(out["record"]) >= _ROWS_PER_BATCH:
                     yield flush()
         if out["record"]:
             yield flush()
@@ -239,8 +220,8 @@ def _parse_partition(batches: Iterator[pd.DataFrame], emit_cells: bool) -> Itera
         yield flush()
 
 
-def parse_uploads(uploads: DataFrame, emit_cells: bool = True, min_partitions: int | None = None) -> DataFrame:
-    """Decode every data file of ``uploads`` into file-status and cell records.
+def parse_uploads(uploads: DataFrame, emit_rows: bool = True, min_partitions: int | None = None) -> DataFrame:
+    """Decode every data file of ``uploads`` into file records and data-row records.
 
     Only files that pass the path and format checks are decoded. Each file is
     decoded whole by one task; files are spread over tasks by the scan, or by
@@ -256,13 +237,13 @@ def parse_uploads(uploads: DataFrame, emit_cells: bool = True, min_partitions: i
     want = min_partitions or spark.sparkContext.defaultParallelism
     if todo.rdd.getNumPartitions() < want:
         todo = todo.repartition(want, "upload_id")
-    return todo.mapInPandas(lambda it: _parse_partition(it, emit_cells), PARSED_SCHEMA)
+    return todo.mapInPandas(lambda it: _parse_partition(it, emit_rows), PARSED_SCHEMA)
 
 
 def file_status(uploads: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """One row per upload: path, format, status and, for decoded files, row and column counts."""
     if parsed is None:
-        parsed = parse_uploads(uploads, emit_cells=False)
+        parsed = parse_uploads(uploads, emit_rows=False)
     decoded = parsed.where(F.col("record") == "file").select(
         "upload_id", F.col("status").alias("decoded_status"), "n_rows", "n_columns"
     )
@@ -287,13 +268,51 @@ def file_status(uploads: DataFrame, parsed: DataFrame | None = None) -> DataFram
     )
 
 
+def file_headers(parsed: DataFrame) -> DataFrame:
+    """(upload_id, site_id, headers) of every readable file, header-only files included."""
+    return parsed.where((F.col("record") == "file") & (F.col("status") == "ok")).select(
+        "upload_id", "site_id", F.col("cells").alias("headers")
+    )
+
+
 def upload_headers(parsed: DataFrame) -> DataFrame:
-    """Header cells of every readable file, empty files with a header included."""
-    return parsed.where(F.col("record") == "header").select("upload_id", "site_id", "col_number", "header")
+    """Header cells of every readable file: (upload_id, site_id, col_number, header)."""
+    return file_headers(parsed).select(
+        "upload_id", "site_id", F.posexplode("headers").alias("pos", "header")
+    ).select("upload_id", "site_id", (F.col("pos") + 1).cast("int").alias("col_number"), "header")
+
+
+def data_rows(parsed: DataFrame) -> DataFrame:
+    """(upload_id, site_id, row_number, values): each data row's cells in header order."""
+    return parsed.where(F.col("record") == "row").select(
+        "upload_id", "site_id", "row_number", F.col("cells").alias("values")
+    )
+
+
+MAX_BROADCAST_FILES = 200_000
+
+
+def with_file_table(rows: DataFrame, per_file: DataFrame) -> DataFrame:
+    """Join a small per-file table to data rows on upload_id.
+
+    The per-file table has one row per file, so it is broadcast when its row
+    count is at most ``MAX_BROADCAST_FILES``; beyond that both sides are
+    shuffled on upload_id.
+    """
+    small = per_file.drop("site_id") if "site_id" in per_file.columns else per_file
+    side = F.broadcast(small) if small.count() <= MAX_BROADCAST_FILES else small
+    return rows.join(side, "upload_id", "left")
 
 
 def upload_cells(parsed: DataFrame) -> DataFrame:
     """Raw text cells of every readable file: (upload_id, site_id, row_number, col_number, header, value)."""
-    return parsed.where(F.col("record") == "cell").select(
-        "upload_id", "site_id", "row_number", "col_number", "header", "value"
+    rows = with_file_table(data_rows(parsed), file_headers(parsed))
+    return rows.select(
+        "upload_id", "site_id", "row_number",
+        F.posexplode(F.arrays_zip(F.col("headers").alias("header"), F.col("values").alias("value"))).alias(
+            "pos", "cell"
+        ),
+    ).select(
+        "upload_id", "site_id", "row_number", (F.col("pos") + 1).cast("int").alias("col_number"),
+        F.col("cell.header").alias("header"), F.col("cell.value").alias("value"),
     )
