@@ -63,9 +63,31 @@ def resolve_headers(headers: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
-def resolved_cells(cells: DataFrame, sites: DataFrame) -> DataFrame:
-    """Raw cells with the canonical column of their header (NULL when it matches none)."""
-    return resolve(cells, sites)
+def resolved_cells(rows: DataFrame, file_headers: DataFrame, sites: DataFrame) -> DataFrame:
+    """Raw cells with the canonical column of their header (NULL when it matches none).
+
+    Headers are resolved once per file, on the small per-file table (a
+    higher-order ``transform`` over its header list), and zipped with each
+    row's values, so no text rule runs per cell.
+    """
+    from riskloom.sources.intake import with_file_table
+
+    reg = site_attributes(sites).select("site_id", "label_header")
+    per_file = file_headers.join(reg, "site_id", "left").select(
+        "upload_id",
+        "headers",
+        F.transform("headers", lambda h: C.header_canonical(h, F.col("label_header"))).alias("canonicals"),
+    )
+    cells = with_file_table(rows, per_file).select(
+        "upload_id", "site_id", "row_number",
+        F.posexplode(F.arrays_zip(F.col("headers").alias("header"), F.col("canonicals").alias("canonical"),
+                                  F.col("values").alias("value"))).alias("pos", "cell"),
+    )
+    return cells.select(
+        "upload_id", "site_id", "row_number", (F.col("pos") + 1).cast("int").alias("col_number"),
+        F.col("cell.header").alias("header"), F.col("cell.canonical").alias("canonical"),
+        F.col("cell.value").alias("value"),
+    )
 
 
 def column_positions(headers: DataFrame, target: Column) -> DataFrame:

@@ -222,3 +222,23 @@ def notebook_cleaning_recipe(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     layers = Layers(spark, tables_dir)
     return recipe_rows(layers.rows, layers.headers)
+
+
+def duplicate_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploads whose bytes are identical to another upload's (re-sent files), with the earliest copy.
+
+    Files are grouped by a SHA-256 of their bytes. The per-group counts are
+    pre-aggregated and joined back by hash, so a group holding many copies
+    is never collected into one row (adaptive execution splits a skewed
+    join partition).
+    """
+    uploads = Layers(spark, tables_dir).uploads.select(
+        "upload_id", "site_id", "path", "modified_at", F.sha2(F.col("content"), 256).alias("content_sha256")
+    )
+    groups = uploads.groupBy("content_sha256").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("upload_id").alias("first_upload_id")
+    ).where(F.col("copies") > 1)
+    return uploads.join(groups, "content_sha256").select(
+        "upload_id", "site_id", "path", "modified_at", "content_sha256",
+        F.col("copies").cast("bigint"), "first_upload_id",
+    )

@@ -79,7 +79,7 @@ class Layers:
 
     @cached_property
     def resolved_cells(self) -> DataFrame:
-        return H.resolved_cells(self.cells, self.sites)
+        return H.resolved_cells(self.rows, intake.file_headers(self.records), self.sites)
 
     @cached_property
     def resolved_headers(self) -> DataFrame:

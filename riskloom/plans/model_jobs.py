@@ -148,7 +148,8 @@ def assess(dec: DataFrame, bundle: TR.Bundle) -> DataFrame:
 
     One projection over all requests: a quarantined request passes through
     the model on filled values and then has every model output set to NULL,
-    so bodies are decoded once and nothing is unioned or joined.
+    so bodies are decoded once and nothing is unioned or joined. Its lifestyle
+    codes are those of an empty record, as for any request without answers.
     """
     cleaned = RQ.cleaned_features(dec, keep=("request_id", "site_id", "kind", "threshold_high", "threshold_medium"))
     cleaned = cleaned.select(*[F.col(c).alias(f"raw_{c}") if c in spec.FEATURES else F.col(c) for c in cleaned.columns])
@@ -164,7 +165,7 @@ def assess(dec: DataFrame, bundle: TR.Bundle) -> DataFrame:
         F.when(ok, SC.percent(F.col("proba"), 2)).alias("risk_percent"),
         F.when(ok, band).alias("risk_category"),
         "threshold_high", "threshold_medium",
-        F.when(ok, _lifestyle("raw_")).alias("lifestyle"),
+        _lifestyle("raw_").alias("lifestyle"),
         F.when(ok, SC.medical_codes(F.col("proba"), F.col("raw_nrelbc"))).alias("medical"),
         error.alias("error"),
     )
@@ -345,3 +346,17 @@ def tune_risk_model(spark: SparkSession, tables_dir: str, parallelism: int | Non
     """
     path = workspace(spark, tables_dir, "models", "tuning")
     return materialize(spark, path, lambda: _search(spark, tables_dir, parallelism))
+
+
+def model_classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trained model's per-class report on the hold-out at the cut 0.5, as written by training."""
+    run = ModelRun(spark, tables_dir).ensure()
+    return spark.read.parquet(f"{run.base}/classification_report")
+
+
+def model_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confusion counts of the trained model's hold-out probabilities at every cut 0, 0.01, ..., 1."""
+    predictions = score_cohort_batch(spark, tables_dir)
+    test = Layers(spark, tables_dir).split.where(F.col("split") == "test").select("row_id")
+    holdout = predictions.join(test, "row_id").select(F.col(spec.LABEL_COLUMN).alias("y"), F.col("proba").alias("s"))
+    return EV.threshold_sweep(holdout)

@@ -108,3 +108,4 @@ def test_model_bundle_scores_and_round_trips(spark, tables):
             assert r["risk_category"] == expected and r["pred"] == (0 if expected == "low" else 1)
         else:
             assert r["proba"] is None and r["risk_category"] is None and r["medical"] is None
+            assert list(r["lifestyle"]) == ["exercise"]
