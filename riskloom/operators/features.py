@@ -138,3 +138,22 @@ def side_dictionary(df: DataFrame, column: str = spec.SIDE_COLUMN, unknown: str
     values = df.select(F.coalesce(F.col(column), F.lit(unknown)).alias("value")).distinct()
     values = values.unionByName(spark.createDataFrame([(unknown,)], "value string")).distinct()
     return values.select("value", (F.row_number().over(Window.orderBy("value")) - 1).cast("int").alias("code"))
+
+
+MAX_BROADCAST_CATEGORIES = 1_000_000
+
+
+def encode_side(df: DataFrame, dictionary: DataFrame, column: str = spec.SIDE_COLUMN, unknown: str = "unknown",
+                out: str = "breast_side_code") -> DataFrame:
+    """Add ``out``: the dictionary code of ``column``; NULL and values not in the dictionary take unknown's code.
+
+    The dictionary holds one row per distinct category, so it is broadcast
+    after checking its size and joined by shuffle beyond that.
+    """
+    unknown_row = dictionary.where(F.col("value") == unknown).select("code").first()
+    unknown_code = None if unknown_row is None else unknown_row["code"]
+    renamed = dictionary.select(F.col("value").alias("_dict_value"), F.col("code").alias("_dict_code"))
+    side = F.broadcast(renamed) if renamed.count() <= MAX_BROADCAST_CATEGORIES else renamed
+    joined = df.join(side, F.col(column) == F.col("_dict_value"), "left")
+    code = F.coalesce(F.col("_dict_code"), F.lit(unknown_code).cast("int"))
+    return joined.withColumn(out, code).drop("_dict_value", "_dict_code")

@@ -37,3 +37,27 @@ def recipe_rows(rows: DataFrame, headers: DataFrame) -> DataFrame:
             value = strict_number(x)
         out.append(value.alias(c))
     return raw.select(*out)
+
+
+def label_from_map(c: Column, mapping: dict) -> Column:
+    """A 0/1 label from an explicit value map; unmapped values are NULL."""
+    pairs = [x for k, v in mapping.items() for x in (F.lit(k), F.lit(int(v)))]
+    return F.try_element_at(F.create_map(*pairs), c).cast("int")
+
+
+def label_not_close_to(c: Column, value: float, rtol: float = 1e-5, atol: float = 1e-8) -> Column:
+    """0 when the value is close to ``value`` (|x - v| <= atol + rtol·|v|), 1 otherwise, NULL when missing."""
+    close = F.abs(c - F.lit(float(value))) <= F.lit(atol + rtol * abs(float(value)))
+    return F.when(c.isNull(), F.lit(None)).when(close, F.lit(0)).otherwise(F.lit(1)).cast("int")
+
+
+def label_is_maximum(df: DataFrame, column: str, out: str = "label") -> DataFrame:
+    """1 where the value equals the column's maximum over the table, else 0 (NULL when missing).
+
+    The maximum is one aggregate (partial per task, then final); only that
+    number reaches the driver.
+    """
+    top = df.agg(F.max(column).alias("m")).first()["m"]
+    value = F.col(column)
+    return df.withColumn(out, F.when(value.isNull(), F.lit(None)).when(value == F.lit(top), F.lit(1))
+                         .otherwise(F.lit(0)).cast("int"))

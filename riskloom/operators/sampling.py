@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom import spec
-from riskloom.operators.ordering import sequence
+from riskloom.operators.ordering import HASH_RANGE, sequence
 
 
 def holdout_quotas(class_counts: dict[int, int], fraction: float = spec.TEST_FRACTION) -> dict[int, int]:
@@ -54,6 +54,7 @@ def stratified_split(rows: DataFrame, label: str = spec.LABEL_COLUMN, fraction:
         ties=["row_id"],
         partition_by=[label],
         out="_rank",
+        key_range=HASH_RANGE,
     )
     quota = F.create_map(*[x for c, q in sorted(quotas.items()) for x in (F.lit(c), F.lit(q))])
     test = F.col("_rank") < F.coalesce(F.try_element_at(quota, F.col(label)), F.lit(0))
@@ -78,6 +79,7 @@ def stratified_folds(train_rows: DataFrame, label: str = spec.LABEL_COLUMN, k: i
         ties=["row_id"],
         partition_by=[label],
         out="_rank",
+        key_range=HASH_RANGE,
     )
     start = F.create_map(*[x for c, o in sorted(offsets.items()) for x in (F.lit(c), F.lit(o))])
     fold = F.pmod(F.col("_rank") + F.coalesce(F.try_element_at(start, F.col(label)), F.lit(0)), F.lit(k))

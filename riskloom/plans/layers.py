@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from riskloom import spec
 from riskloom.operators import harmonise as H
-from riskloom.operators.ordering import sequence
+from riskloom.operators.ordering import HASH_RANGE, sequence
 from riskloom.operators.sampling import stratified_folds, stratified_split
 from riskloom.session import materialize, workspace
 from riskloom.sources import intake
@@ -104,7 +104,7 @@ class Layers:
             rows = H.labelled(self.cohort).withColumn("_key", H.row_key())
             if rows.limit(1).count() == 0:
                 raise NoLabelledRows("no harmonised row carries a valid 0/1 label")
-            ranked = sequence(rows, key="_key", ties=list(spec.COHORT_COLUMNS), out="_seq")
+            ranked = sequence(rows, key="_key", ties=list(spec.COHORT_COLUMNS), out="_seq", key_range=HASH_RANGE)
             return ranked.select((F.col("_seq") + 1).alias("row_id"), *spec.COHORT_COLUMNS)
 
         return materialize(self.spark, self.path("labelled_cohort"), build)

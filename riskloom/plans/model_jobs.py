@@ -23,7 +23,7 @@ from riskloom.operators import scoring as SC
 from riskloom.operators import training as TR
 from riskloom.plans.layers import Layers
 from riskloom.plans.request_jobs import RequestLayers, _lifestyle, with_thresholds
-from riskloom.session import materialize, path_exists, workspace
+from riskloom.session import materialize, path_exists, publish, workspace
 
 KEEP = ("row_id", spec.LABEL_COLUMN)
 METRICS_SCHEMA = (
@@ -65,7 +65,12 @@ def evaluate_holdout(scored: DataFrame) -> dict:
 
 
 class ModelRun:
-    """Train, evaluate and save the bundle of one parameter set; reuse it when already written."""
+    """Train, evaluate and save the bundle of one parameter set; reuse it when already written.
+
+    Everything a run writes (bundle, metrics, per-class report) goes to a
+    staging folder that is renamed into place at the end, so a concurrent or
+    interrupted run never leaves a half-written bundle for readers.
+    """
 
     def __init__(self, spark: SparkSession, tables_dir: str, params: dict | None = None):
         self.spark = spark
@@ -73,12 +78,13 @@ class ModelRun:
         self.layers = Layers(spark, tables_dir)
         self.params = dict(params or spec.DEFAULT_MODEL_PARAMS)
         self.base = workspace(spark, tables_dir, "models", _params_key(self.params))
+        self.run_path = f"{self.base}/run"
 
     @property
     def bundle_path(self) -> str:
-        return f"{self.base}/bundle"
+        return f"{self.run_path}/bundle"
 
-    def _train_and_save(self) -> None:
+    def _train_and_save(self, target: str) -> None:
         data = self.layers.labelled_with_split()
         train_rows = data.where(F.col("split") == "train")
         test_rows = data.where(F.col("split") == "test")
@@ -91,24 +97,23 @@ class ModelRun:
         row = (figures["accuracy"], figures["precision"], figures["recall"], figures["f1"], figures["roc_auc"],
                figures["optimal_threshold"], n_train, n_test)
         TR.Bundle(model, state, figures["optimal_threshold"], spec.FEATURES, self.params).save(
-            self.spark, self.bundle_path
-        )
-        self.spark.createDataFrame([row], METRICS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-            f"{self.base}/metrics"
+            self.spark, f"{target}/bundle"
         )
+        self.spark.createDataFrame([row], METRICS_SCHEMA).coalesce(1).write.parquet(f"{target}/metrics")
         report = EV.classification_report(EV.confusion_counts(scored, spec.PREDICTION_CUT))
-        report.coalesce(1).write.mode("overwrite").parquet(f"{self.base}/classification_report")
-        self.spark.createDataFrame([(True,)], "done boolean").coalesce(1).write.mode("overwrite").parquet(
-            f"{self.base}/complete"
-        )
+        report.coalesce(1).write.parquet(f"{target}/classification_report")
 
     def ensure(self) -> "ModelRun":
-        if not path_exists(self.spark, f"{self.base}/complete/_SUCCESS"):
-            self._train_and_save()
+        import uuid
+
+        if not path_exists(self.spark, f"{self.run_path}/metrics/_SUCCESS"):
+            staging = f"{self.run_path}.staging-{uuid.uuid4().hex[:8]}"
+            self._train_and_save(staging)
+            publish(self.spark, staging, self.run_path)
         return self
 
     def metrics(self) -> DataFrame:
-        return self.ensure().spark.read.parquet(f"{self.base}/metrics")
+        return self.ensure().spark.read.parquet(f"{self.run_path}/metrics")
 
     def bundle(self) -> TR.Bundle:
         self.ensure()
@@ -192,11 +197,9 @@ def site_risk_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_bundle_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the bundle to a new folder, load it back, and compare both models' scores on every labelled row."""
-    import uuid
-
     run = ModelRun(spark, tables_dir)
     bundle = run.bundle()
-    copy_path = f"{run.base}/roundtrip-{uuid.uuid4().hex[:8]}"
+    copy_path = f"{run.base}/roundtrip"
     bundle.save(spark, copy_path)
     loaded = TR.Bundle.load(spark, copy_path)
     labelled = Layers(spark, tables_dir).labelled
@@ -351,7 +354,7 @@ def tune_risk_model(spark: SparkSession, tables_dir: str, parallelism: int | Non
 def model_classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trained model's per-class report on the hold-out at the cut 0.5, as written by training."""
     run = ModelRun(spark, tables_dir).ensure()
-    return spark.read.parquet(f"{run.base}/classification_report")
+    return spark.read.parquet(f"{run.run_path}/classification_report")
 
 
 def model_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:

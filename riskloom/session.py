@@ -137,12 +137,16 @@ def materialize(spark: SparkSession, path: str, build, partition_by: list[str] |
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(staging)
-        fs, jstaging, jvm = _hadoop_fs(spark, staging)
-        target = jvm.org.apache.hadoop.fs.Path(path)
-        if not fs.exists(target):
-            fs.mkdirs(target.getParent())
-            if not fs.rename(jstaging, target):
-                fs.delete(jstaging, True)
-        else:
-            fs.delete(jstaging, True)
+        publish(spark, staging, path)
     return spark.read.parquet(path)
+
+
+def publish(spark: SparkSession, staging: str, path: str) -> None:
+    """Rename a fully written staging folder (made by this run) to ``path``, unless another run got there first."""
+    fs, jstaging, jvm = _hadoop_fs(spark, staging)
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    if not fs.exists(target):
+        fs.mkdirs(target.getParent())
+        if fs.rename(jstaging, target):
+            return
+    fs.delete(jstaging, True)

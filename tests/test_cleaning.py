@@ -90,3 +90,15 @@ def test_stand_in_score_clamps(spark):
     )
     got = [r[0] for r in df.select(C.stand_in_score()).collect()]
     assert got == [0.25, 1.0, 0.0, 0.45]
+
+
+def test_label_binarisation_forms(spark):
+    from riskloom.operators import recipes
+
+    df = spark.createDataFrame([(1.0,), (2.0,), (2.0000000001,), (None,)], "x double")
+    mapped = [r[0] for r in df.select(recipes.label_from_map(F.col("x"), {1.0: 0, 2.0: 1})).collect()]
+    assert mapped == [0, 1, None, None]
+    near = [r[0] for r in df.select(recipes.label_not_close_to(F.col("x"), 2.0)).collect()]
+    assert near == [1, 0, 0, None]
+    top = [r["label"] for r in recipes.label_is_maximum(df, "x").collect()]
+    assert top == [0, 0, 1, None]

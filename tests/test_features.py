@@ -60,3 +60,12 @@ def test_whole_table_fill_leaves_empty_columns(spark):
     filled = FT.fill_with(df, medians).collect()
     assert [r["age"] for r in filled] == [1.0, 3.0, 2.0]
     assert all(r["menarche"] is None for r in filled)
+
+
+def test_side_encoding_maps_unseen_and_missing_to_unknown(spark):
+    fit = frame(spark, [{"breast_side": "right"}, {"breast_side": "left"}])
+    dictionary = FT.side_dictionary(fit)
+    new = spark.createDataFrame([("left",), (None,), ("middle",), ("right",)], "breast_side string")
+    got = [r["breast_side_code"] for r in FT.encode_side(new, dictionary).collect()]
+    codes = {r["value"]: r["code"] for r in dictionary.collect()}
+    assert sorted(got) == sorted([codes["left"], codes["unknown"], codes["unknown"], codes["right"]])

@@ -66,3 +66,13 @@ def test_split_and_folds_are_exact_and_layout_independent(spark):
         assert max(sizes) - min(sizes) <= 1
     again = {r["row_id"]: r["fold"] for r in stratified_folds(train.repartition(3)).collect()}
     assert again == {r["row_id"]: r["fold"] for r in folds}
+
+
+def test_sequence_over_hash_range_buckets_matches_sorted_order(spark):
+    from riskloom.operators.ordering import HASH_RANGE
+
+    df = spark.range(0, 3000).select(F.col("id"), F.xxhash64(F.lit(5), F.col("id")).alias("h"))
+    got = sequence(df, key="h", ties=["id"], rows_per_bucket=200, key_range=HASH_RANGE)
+    result = {r["id"]: r["seq"] for r in got.collect()}
+    expected = {i: pos for pos, (_, i) in enumerate(sorted((r["h"], r["id"]) for r in df.collect()))}
+    assert result == expected
