@@ -363,3 +363,13 @@ def model_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     test = Layers(spark, tables_dir).split.where(F.col("split") == "test").select("row_id")
     holdout = predictions.join(test, "row_id").select(F.col(spec.LABEL_COLUMN).alias("y"), F.col("proba").alias("s"))
     return EV.threshold_sweep(holdout)
+
+
+def model_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observed diagnosis rate per tenth of the trained model's hold-out probability."""
+    predictions = score_cohort_batch(spark, tables_dir)
+    test = Layers(spark, tables_dir).split.where(F.col("split") == "test").select("row_id")
+    holdout = predictions.join(test, "row_id").select(
+        F.col(spec.LABEL_COLUMN).alias("y"), F.col("proba").alias("s"), (F.col("proba") * 100.0).alias("points")
+    )
+    return EV.score_deciles(holdout)

@@ -196,3 +196,19 @@ def processed_feature_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     transformed = state.transform(debug, keep=["request_id"])
     pairs = [x for f in spec.FEATURES for x in (F.lit(f), F.col(f))]
     return transformed.select("request_id", F.create_map(*pairs).alias("processed"))
+
+
+def request_volume_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily distinct requests per channel and sending site, with how many were quarantined."""
+    dec = RequestLayers(spark, tables_dir).decoded
+    return (
+        dec.groupBy(F.to_date("received_at").alias("day"), "channel", "site_id")
+        .agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.count_if(F.col("kind").isin(*RQ.BAD_REASONS)).alias("quarantined"),
+        )
+        .select(
+            "day", "channel", "site_id", F.col("requests").cast("bigint"), F.col("quarantined").cast("bigint"),
+            (F.col("quarantined") / F.col("requests")).alias("quarantine_share"),
+        )
+    )
