@@ -5,6 +5,7 @@
 ``cohort``   the canonical cohort: non-empty rows, equal rows kept once
 ``labelled`` cohort rows with a 0/1 label and a stable ``row_id``
 ``split``    hold-out assignment and cross-validation fold of each labelled row
+``decoded_requests`` one row per distinct request with its decoded body
 
 Each is written as Parquet under the session's checkpoint folder (see
 ``riskloom.session``) the first time a job needs it, which also cuts the
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from riskloom import spec
 from riskloom.operators import harmonise as H
+from riskloom.operators import requests as RQ
 from riskloom.operators.ordering import HASH_RANGE, sequence
 from riskloom.operators.sampling import stratified_folds, stratified_split
 from riskloom.session import materialize, workspace
@@ -119,5 +121,13 @@ class Layers:
 
         return materialize(self.spark, self.path("split"), build)
 
+    # ------------------------------------------------------------ requests
+    @cached_property
+    def decoded_requests(self) -> DataFrame:
+        """One row per distinct request with its body decoded (kind, n_values, 13 feature texts)."""
+        return materialize(
+            self.spark, self.path("decoded_requests"), lambda: RQ.decoded(RQ.distinct_requests(self.requests))
+        )
+
     def labelled_with_split(self) -> DataFrame:
         return self.labelled.join(self.split.drop(spec.LABEL_COLUMN), "row_id")

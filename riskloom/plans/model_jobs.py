@@ -223,6 +223,7 @@ def export_tree_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     weights = spark.read.parquet(f"{run.bundle_path}/model/treesMetadata").select(
         F.col("_1").alias("treeID"), F.col("_3").alias("tree_weight")
     )
+    # One weight per tree: bounded by the model's tree count, so it is broadcast.
     return nodes.join(F.broadcast(weights), "treeID", "left").select(
         F.col("treeID").cast("int").alias("tree_id"),
         "tree_weight",
@@ -242,11 +243,17 @@ def export_tree_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _fold_scores(layers: Layers, params: dict) -> DataFrame:
-    """Per fold: rows fitted and scored, and the average precision of the held-out fold."""
+    """Per fold: rows fitted and scored, and the average precision of the held-out fold.
+
+    Preprocessing and the model are fitted on the other folds only; the three
+    fits are submitted concurrently, each on its own cached training vectors.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     spark = layers.spark
     data = layers.labelled_with_split().where(F.col("split") == "train")
-    rows = []
-    for k in range(spec.N_FOLDS):
+
+    def one_fold(k: int) -> tuple:
         fit_rows = data.where(F.col("fold") != k)
         valid_rows = data.where(F.col("fold") == k)
         model, state = fit_model(fit_rows, params)
@@ -254,7 +261,10 @@ def _fold_scores(layers: Layers, params: dict) -> DataFrame:
             F.col(spec.LABEL_COLUMN).alias("y"), F.col("proba").alias("s")
         )
         ap = EV.average_precision(scored).first()["average_precision"]
-        rows.append((k, fit_rows.count(), valid_rows.count(), ap))
+        return (k, fit_rows.count(), valid_rows.count(), ap)
+
+    with ThreadPoolExecutor(max_workers=spec.N_FOLDS) as pool:
+        rows = list(pool.map(one_fold, range(spec.N_FOLDS)))
     return spark.createDataFrame(rows, "fold int, n_fit bigint, n_valid bigint, average_precision double")
 
 

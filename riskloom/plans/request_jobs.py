@@ -28,7 +28,7 @@ class RequestLayers:
 
     @cached_property
     def decoded(self) -> DataFrame:
-        return RQ.decoded(RQ.distinct_requests(self.layers.requests))
+        return self.layers.decoded_requests
 
     @cached_property
     def accepted(self) -> DataFrame:

@@ -77,7 +77,7 @@ def ship_package(spark: SparkSession) -> None:
     """
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or "riskloom" in spark.conf.get("spark.submit.pyFiles", ""):
         return
     import zipfile
 
