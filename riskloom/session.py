@@ -51,6 +51,19 @@ def _input_key(spark: SparkSession, tables_dir: str) -> str:
     return _INPUT_KEYS[path]
 
 
+def stream_workspace(spark: SparkSession, tables_dir: str, *parts: str) -> str:
+    """A folder for a stream's checkpoint and sinks, keyed by the input folder's path only.
+
+    Unlike ``workspace`` it does not change when new files land in the input
+    folder, so a restarted stream finds its checkpoint and resumes.
+    """
+    configured = spark.conf.get(WORKSPACE_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
+    root = configured or os.path.dirname(checkpoint_root(spark).rstrip("/"))
+    path = os.path.abspath(tables_dir) if "://" not in tables_dir else tables_dir
+    key = hashlib.sha1(path.encode("utf-8")).hexdigest()[:16]
+    return "/".join([root.rstrip("/"), _WORKSPACE_NAME, CODE_VERSION, "streams", key, *parts])
+
+
 def workspace(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     """A stable folder for one input folder's derived state, under the checkpoint root.
 
