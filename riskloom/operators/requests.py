@@ -12,6 +12,7 @@ module; every later step is a built-in column expression.
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -52,17 +53,27 @@ def _json_text(value) -> str:
     return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + _json_text(v) for k, v in value.items()) + "}"
 
 
+_LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+
+
+def _storable(text: str) -> str:
+    """The text with any unpaired surrogate (from a cut-off escape) replaced, so it can be stored as UTF-8."""
+    if _LONE_SURROGATE.search(text):
+        return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+    return text
+
+
 def value_text(value) -> str | None:
     """A decoded JSON value as text: strings unquoted, numbers and booleans as written, JSON null as None."""
     if value is None:
         return None
     if isinstance(value, str):
-        return str(value)
+        return _storable(str(value))
     if value is True:
         return "true"
     if value is False:
         return "false"
-    return _json_text(value)
+    return _storable(_json_text(value))
 
 
 def decode_one(body: str | None) -> tuple:

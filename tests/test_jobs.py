@@ -109,3 +109,15 @@ def test_model_bundle_scores_and_round_trips(spark, tables):
         else:
             assert r["proba"] is None and r["risk_category"] is None and r["medical"] is None
             assert list(r["lifestyle"]) == ["exercise"]
+
+
+def test_scoring_stream_equals_batch(spark, tables):
+    def frozen(rows):
+        return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in rows)
+
+    bundle = model_jobs.ModelRun(spark, tables, SMALL_MODEL).bundle()
+    scored = model_jobs.scored_requests(spark, tables, bundle)
+    batch = frozen(scored.collect())
+    first = frozen(streaming_jobs.score_requests_stream(spark, tables, SMALL_MODEL).select(*scored.columns).collect())
+    again = frozen(streaming_jobs.score_requests_stream(spark, tables, SMALL_MODEL).select(*scored.columns).collect())
+    assert first == batch == again

@@ -92,3 +92,13 @@ def test_form_violations(spark):
     df = spark.createDataFrame([tuple(good), tuple(bad)], schema)
     got = [list(r[0]) for r in df.select(RQ.form_violations()).collect()]
     assert got == [[], ["age:missing", "menarche:negative", "menopause:step", "imc:step"]]
+
+
+def test_cut_off_unicode_escape_stays_storable(spark):
+    # made up for the test: a body whose escape pair was cut in half
+    body = '{"age": "4\\ud83d5", "menarche": "13"}'
+    kind, _, *vals = RQ.decode_one(body)
+    assert kind == "named" and vals[1] == "13"
+    df = spark.createDataFrame([(1, body)], "request_id long, body string")
+    row = df.select(RQ.decode_body(F.col("body")).alias("d")).first()["d"]
+    assert row["menarche"] == "13" and row["age"].startswith("4")
