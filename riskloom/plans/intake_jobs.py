@@ -242,3 +242,10 @@ def duplicate_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
         "upload_id", "site_id", "path", "modified_at", "content_sha256",
         F.col("copies").cast("bigint"), "first_upload_id",
     )
+
+
+def intake_file_problems(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploads that were not read, with their status and the reason (never fatal to the other files)."""
+    layers = Layers(spark, tables_dir)
+    return layers.files.where(F.col("status") != "ok").select("upload_id", "site_id", "path", "format", "status",
+                                                              "reason")

@@ -28,8 +28,8 @@ from riskloom.session import ship_package
 # One parsed record: a per-file status line (with the header cells of a readable file), or one
 # data row with its cells in header order.
 PARSED_SCHEMA = (
-    "upload_id bigint, site_id bigint, record string, status string, n_rows bigint, n_columns int, "
-    "row_number bigint, cells array<string>"
+    "upload_id bigint, site_id bigint, record string, status string, reason string, n_rows bigint, "
+    "n_columns int, row_number bigint, cells array<string>"
 )
 
 _MISSING = frozenset(spec.MISSING_TOKENS)
@@ -180,11 +180,13 @@ def _parse_partition(batches: Iterator[pd.DataFrame], emit_rows: bool) -> Iterat
     columns = [f.split(" ")[0] for f in PARSED_SCHEMA.split(", ")]
     out: dict[str, list] = {c: [] for c in columns}
 
-    def add(upload_id, site_id, record, status=None, n_rows=None, n_columns=None, row_number=None, cells=None):
+    def add(upload_id, site_id, record, status=None, n_rows=None, n_columns=None, row_number=None, cells=None,
+            reason=None):
         out["upload_id"].append(upload_id)
         out["site_id"].append(site_id)
         out["record"].append(record)
         out["status"].append(status)
+        out["reason"].append(reason)
         out["n_rows"].append(n_rows)
         out["n_columns"].append(n_columns)
         out["row_number"].append(row_number)
@@ -202,8 +204,8 @@ def _parse_partition(batches: Iterator[pd.DataFrame], emit_rows: bool) -> Iterat
         ):
             try:
                 header, rows = decode_table(fmt, bytes(content))
-            except UnreadableFile:
-                add(upload_id, site_id, "file", status="unreadable")
+            except UnreadableFile as exc:
+                add(upload_id, site_id, "file", status="unreadable", reason=str(exc)[:500])
                 continue
             add(upload_id, site_id, "file", "ok", len(rows), len(header), cells=header)
             if not emit_rows:
@@ -240,12 +242,26 @@ def parse_uploads(uploads: DataFrame, emit_rows: bool = True, min_partitions: in
     return todo.mapInPandas(lambda it: _parse_partition(it, emit_rows), PARSED_SCHEMA)
 
 
+def declared_reason(path: Column, length: Column) -> Column:
+    """Why a file is not decoded, for the statuses known from its path and size."""
+    parts = F.split(path, "/")
+    in_intake = (F.size(parts) == 3) & (F.element_at(parts, 1) == spec.INTAKE_ROOT)
+    fmt = path_format(path)
+    return (
+        F.when(~in_intake, F.lit("not directly inside an intake folder"))
+        .when(fmt.isin(*spec.UNSUPPORTED_FORMATS), F.concat(F.lit("no decoder for ."), fmt))
+        .when(~fmt.isin(*spec.DATA_FORMATS), F.lit("not a data format"))
+        .when(length == 0, F.lit("no bytes"))
+    )
+
+
 def file_status(uploads: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
-    """One row per upload: path, format, status and, for decoded files, row and column counts."""
+    """One row per upload: path, format, status, reason and, for decoded files, row and column counts."""
     if parsed is None:
         parsed = parse_uploads(uploads, emit_rows=False)
     decoded = parsed.where(F.col("record") == "file").select(
-        "upload_id", F.col("status").alias("decoded_status"), "n_rows", "n_columns"
+        "upload_id", F.col("status").alias("decoded_status"), F.col("reason").alias("decoded_reason"),
+        "n_rows", "n_columns",
     )
     base = uploads.select(
         "upload_id",
@@ -253,6 +269,7 @@ def file_status(uploads: DataFrame, parsed: DataFrame | None = None) -> DataFram
         "path",
         path_format(F.col("path")).alias("format"),
         declared_status(F.col("path"), F.col("length")).alias("declared"),
+        declared_reason(F.col("path"), F.col("length")).alias("declared_reason"),
     )
     return (
         base.join(decoded, "upload_id", "left")
@@ -262,6 +279,7 @@ def file_status(uploads: DataFrame, parsed: DataFrame | None = None) -> DataFram
             "path",
             "format",
             F.coalesce("declared", "decoded_status").alias("status"),
+            F.coalesce("declared_reason", "decoded_reason").alias("reason"),
             F.when(F.col("decoded_status") == "ok", F.col("n_rows")).cast("bigint").alias("n_rows"),
             F.when(F.col("decoded_status") == "ok", F.col("n_columns")).cast("int").alias("n_columns"),
         )

@@ -88,7 +88,7 @@ MISSING_TOKENS: tuple[str, ...] = (
 # Short forms of the breast side, after trimming and lower-casing.
 SIDE_SYNONYMS: dict[str, str] = {"r": "right", "l": "left", "both": "bilateral"}
 
-# Risk cuts: the saved high-risk threshold of the original model and the medium cut.
+# Risk cuts: the default high-risk cut (the Youden threshold of a previously fitted model) and the medium cut.
 DEFAULT_THRESHOLD_HIGH = 0.834748387336731
 DEFAULT_THRESHOLD_MEDIUM = 0.35
 # Medical advice tiers, fixed and independent of the band overrides.
