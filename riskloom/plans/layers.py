@@ -6,6 +6,7 @@
 ``labelled`` cohort rows with a 0/1 label and a stable ``row_id``
 ``split``    hold-out assignment and cross-validation fold of each labelled row
 ``decoded_requests`` one row per distinct request with its decoded body
+``intake_files``, ``quarantined_requests`` the per-file status table and the set-aside requests
 
 Each is written as Parquet under the session's checkpoint folder (see
 ``riskloom.session``) the first time a job needs it, which also cuts the
@@ -65,7 +66,7 @@ class Layers:
 
     @cached_property
     def files(self) -> DataFrame:
-        return intake.file_status(self.uploads, self.records)
+        return materialize(self.spark, self.path("intake_files"), lambda: intake.file_status(self.uploads, self.records))
 
     @cached_property
     def headers(self) -> DataFrame:
@@ -129,5 +130,10 @@ class Layers:
             self.spark, self.path("decoded_requests"), lambda: RQ.decoded(RQ.distinct_requests(self.requests))
         )
 
+    @cached_property
+    def quarantined_requests(self) -> DataFrame:
+        """Requests whose body cannot become a record, with the reason."""
+        return materialize(self.spark, self.path("quarantined_requests"), lambda: RQ.quarantined(self.decoded_requests))
+
     def labelled_with_split(self) -> DataFrame:
         return self.labelled.join(self.split.drop(spec.LABEL_COLUMN), "row_id")

@@ -61,8 +61,8 @@ def _banded(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Requests set aside with a reason: empty, invalid_json, not_object or bad_length."""
-    return RQ.quarantined(RequestLayers(spark, tables_dir).decoded)
+    """Requests set aside with a reason: empty, invalid_json, not_object or bad_length (a written table)."""
+    return Layers(spark, tables_dir).quarantined_requests
 
 
 def decode_named_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
