@@ -67,13 +67,18 @@ def declared_status(path: Column, length: Column) -> Column:
 
 # ---------------------------------------------------------------- decoding
 
+def _blank_line(row: list[str]) -> bool:
+    """A line with no field separator holding nothing but spaces or tabs; it is not a data row."""
+    return not row or (len(row) == 1 and row[0].strip(" \t") == "")
+
+
 def _csv_rows(data: bytes) -> list[list[str]]:
     try:
         text = data.decode("utf-8-sig")
     except UnicodeDecodeError as exc:
         raise UnreadableFile("not utf-8") from exc
     try:
-        rows = [row for row in csv.reader(io.StringIO(text, newline="")) if row]
+        rows = [row for row in csv.reader(io.StringIO(text, newline="")) if not _blank_line(row)]
     except csv.Error as exc:
         raise UnreadableFile(str(exc)) from exc
     return rows

@@ -61,6 +61,11 @@ def test_csv_with_bom_crlf_quotes_and_line_breaks():
     assert rows == [["45", "a, b", "23"], ["50", 'line one\nline two "quoted"', "NA"], ["60"]]
 
 
+def test_blank_and_whitespace_only_lines_are_not_rows():
+    header, rows = intake.decode_table("csv", b"a,b\n1,2\n   \n3,4\n\n , \n")
+    assert header == ["a", "b"] and rows == [["1", "2"], ["3", "4"], [" ", " "]]
+
+
 def test_header_only_and_bad_utf8():
     assert intake.decode_table("csv", b"Age,BMI\n") == (["Age", "BMI"], [])
     with pytest.raises(intake.UnreadableFile):
