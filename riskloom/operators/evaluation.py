@@ -242,3 +242,24 @@ def score_deciles(df: DataFrame) -> DataFrame:
         .select("bucket", F.col("rows").cast("bigint"), F.col("positives").cast("bigint"), "mean_score",
                 (F.col("positives") / F.col("rows")).alias("observed_rate"))
     )
+
+
+def roc_auc_by(df: DataFrame, group: str) -> DataFrame:
+    """(group, positives, negatives, roc_auc) per group: trapezoid ROC AUC within each group, ties half.
+
+    Distinct scores are ranked within each group by the bucketed sequence, so
+    no group is collected into one task beyond its distinct scores.
+    """
+    groups = df.groupBy(group, "s").agg(
+        F.count_if(F.col("y") == 1).alias("pos"), F.count_if(F.col("y") == 0).alias("neg")
+    )
+    steps = sequence(groups, key="s", partition_by=[group], descending=True, running={"tp": "pos", "fp": "neg"})
+    per_group = steps.groupBy(group).agg(
+        F.sum("pos").alias("positives"),
+        F.sum("neg").alias("negatives"),
+        F.sum(F.col("neg") * (F.col("tp") - F.col("pos") + F.col("pos") / 2.0)).alias("_area"),
+    )
+    auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
+                 F.col("_area") / (F.col("positives") * F.col("negatives")))
+    return per_group.select(group, F.col("positives").cast("bigint"), F.col("negatives").cast("bigint"),
+                            auc.cast("double").alias("roc_auc"))

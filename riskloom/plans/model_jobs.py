@@ -383,3 +383,36 @@ def model_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col(spec.LABEL_COLUMN).alias("y"), F.col("proba").alias("s"), (F.col("proba") * 100.0).alias("points")
     )
     return EV.score_deciles(holdout)
+
+
+def site_model_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site: its hold-out rows, their positive share and the trained model's ROC AUC on them.
+
+    A hold-out cohort row counts for every site whose files hold a row with
+    its values (equal rows from different sites were merged by harmonising).
+    Sites with rows of one class only get a NULL AUC.
+    """
+    from riskloom.operators import harmonise as H
+
+    layers = Layers(spark, tables_dir)
+    predictions = score_cohort_batch(spark, tables_dir)
+    holdout = (
+        layers.labelled.join(layers.split.where(F.col("split") == "test").select("row_id"), "row_id")
+        .join(predictions.select("row_id", "proba"), "row_id")
+    )
+    site_rows = (
+        layers.cleaned.where(H.any_feature() & F.col(spec.LABEL_COLUMN).isin(0, 1))
+        .select("site_id", *spec.COHORT_COLUMNS)
+        .dropDuplicates()
+    )
+    same = [site_rows[c].eqNullSafe(holdout[c]) for c in spec.COHORT_COLUMNS]
+    linked = site_rows.join(holdout, same).select(
+        site_rows["site_id"], holdout[spec.LABEL_COLUMN].alias("y"), F.col("proba").alias("s")
+    )
+    fit = EV.roc_auc_by(linked, "site_id")
+    return fit.select(
+        "site_id",
+        (F.col("positives") + F.col("negatives")).alias("holdout_rows"),
+        (F.col("positives") / (F.col("positives") + F.col("negatives"))).alias("positive_share"),
+        "roc_auc",
+    )

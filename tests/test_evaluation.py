@@ -94,3 +94,14 @@ def test_deciles_cover_all_rows(spark):
     df = spark.createDataFrame([(1, 100.0, 1.0), (0, 95.0, 0.95), (0, 3.0, 0.03)], "y int, points double, s double")
     got = {r["bucket"]: (r["rows"], r["positives"]) for r in EV.score_deciles(df).collect()}
     assert got == {9: (2, 1), 0: (1, 0)}
+
+
+def test_grouped_auc_matches_per_group_brute_force(spark):
+    rng = random.Random(5)
+    rows = [(g, 1 if rng.random() < 0.4 else 0, rng.randint(0, 10) / 10) for g in (1, 2, 3) for _ in range(120)]
+    rows += [(4, 0, 0.5), (4, 0, 0.7)]
+    df = spark.createDataFrame(rows, "g int, y int, s double")
+    got = {r["g"]: r["roc_auc"] for r in EV.roc_auc_by(df, "g").collect()}
+    for g in (1, 2, 3):
+        assert got[g] == pytest.approx(brute_auc([(y, s) for gg, y, s in rows if gg == g]))
+    assert got[4] is None
