@@ -121,3 +121,11 @@ def test_scoring_stream_equals_batch(spark, tables):
     first = frozen(streaming_jobs.score_requests_stream(spark, tables, SMALL_MODEL).select(*scored.columns).collect())
     again = frozen(streaming_jobs.score_requests_stream(spark, tables, SMALL_MODEL).select(*scored.columns).collect())
     assert first == batch == again
+
+
+def test_scoring_stream_quarantine_sink_equals_batch_quarantine(spark, tables):
+    streaming_jobs.score_requests_stream(spark, tables, SMALL_MODEL)
+    sink = {(r["request_id"], r["reason"]) for r in
+            streaming_jobs.scoring_stream_quarantine(spark, tables, SMALL_MODEL).collect()}
+    batch = {(r["request_id"], r["reason"]) for r in request_jobs.quarantine_bad_requests(spark, tables).collect()}
+    assert sink == batch and len(batch) > 0
