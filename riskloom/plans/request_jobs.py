@@ -168,7 +168,7 @@ def recommendation_code_counts(spark: SparkSession, tables_dir: str) -> DataFram
 
 def late_requests_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sending site: requests, with client time, late by over an hour, clock ahead, largest delay."""
-    requests = RQ.distinct_requests(Layers(spark, tables_dir).requests)
+    requests = Layers(spark, tables_dir).decoded_requests
     delay = F.expr("timestampdiff(MICROSECOND, submitted_at, received_at)")
     return (
         requests.select("site_id", "submitted_at", delay.alias("delay_us"))
