@@ -129,10 +129,11 @@ def decode_ids(encoded: DataFrame, rank_file: str, ids_col: str = "ids") -> Data
     """All columns and ``decoded``, the bytes that the ids stand for.
 
     The bytes of a whole text are its UTF-8 form; a part of one may end inside a character. Null ids decode to
-    no bytes. An id that is not in the vocabulary is an error.
+    no bytes. An id that is not in the vocabulary is an error. An existing column ``decoded`` is replaced.
     """
     spark = encoded.sparkSession
     ship_package(spark)
+    encoded = encoded.drop("decoded")
     tokens = read_ranks(rank_file)
     table = spark.sparkContext.broadcast((b"".join(tokens), np.array([0, *map(len, tokens)])))
 

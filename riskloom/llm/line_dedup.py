@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.scratch import Scratch
+from riskloom.llm.scratch import Scratch, as_row, from_row
 from riskloom.sources.tables import read_table
 
 #: A repeated run is deleted when it has this many characters in all.
@@ -83,25 +83,26 @@ def remove_repeated_lines(docs: DataFrame, text_col: str = "text", min_chars: in
     """
     scratch = Scratch(docs.sparkSession, "line-dedup")
     docs = docs.drop("n_removed")
-    numbered = scratch.keep(docs.withColumn("_doc", F.monotonically_increasing_id()), "numbered")
+    numbered = scratch.keep(docs.select(as_row(docs), F.monotonically_increasing_id().alias("doc")), "numbered")
+    text_lines = F.split(F.col("row")[text_col], "\n")
     # The null behind each document's last line keeps its number free, so that documents never touch.
-    split = numbered.select("_doc", F.posexplode(F.concat(F.split(text_col, "\n"), F.array(F.lit(None).cast("string")))).alias("pos", "_line"))
+    split = numbered.select("doc", F.posexplode(F.concat(text_lines, F.array(F.lit(None).cast("string")))).alias("pos", "_line"))
     lines = scratch.keep(
         split.select(
-            F.monotonically_increasing_id().alias("at"), F.col("_doc").alias("doc"), "pos",
+            F.monotonically_increasing_id().alias("at"), "doc", "pos",
             F.when(F.col("_line").isNotNull(), F.xxhash64("_line")).alias("line"), F.length("_line").cast("bigint").alias("chars"),
         ),
         "lines",
     )
     runs = repeated_runs(lines.filter(F.col("line").isNotNull()), scratch, min_chars)
     by_doc = runs.groupBy("doc").agg(
-        F.collect_list(F.struct("begin", "end")).alias("_runs"), F.sum(F.col("end") - F.col("begin") + 1).alias("n_removed")
+        F.collect_list(F.struct("begin", "end")).alias("runs"), F.sum(F.col("end") - F.col("begin") + 1).alias("removed")
     )
-    by_doc = scratch.keep(by_doc, "runs")
-    joined = numbered.join(by_doc, numbered["_doc"] == by_doc["doc"], "left")
-    kept = F.filter(F.split(text_col, "\n"), lambda line, at: ~F.exists("_runs", lambda run: at.between(run["begin"], run["end"])))
-    text = F.when(F.col("_runs").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
-    return joined.withColumn(text_col, text).select(*docs.columns, F.coalesce("n_removed", F.lit(0)).cast("bigint").alias("n_removed"))
+    joined = numbered.join(scratch.keep(by_doc, "runs"), "doc", "left")
+    kept = F.filter(text_lines, lambda line, at: ~F.exists("runs", lambda run: at.between(run["begin"], run["end"])))
+    text = F.when(F.col("runs").isNull(), F.col("row")[text_col]).otherwise(F.array_join(kept, "\n"))
+    n_removed = F.coalesce("removed", F.lit(0)).cast("bigint").alias("n_removed")
+    return joined.select(*from_row(docs.columns, **{text_col: text}), n_removed)
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

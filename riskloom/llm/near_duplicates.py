@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.scratch import Scratch
+from riskloom.llm.scratch import Scratch, as_row, from_row
 from riskloom.llm.word_arrays import Texts, slices
 from riskloom.session import ship_package
 from riskloom.sources.tables import read_table
@@ -287,17 +287,16 @@ def keep_one_of_each_class(docs: DataFrame, id_col: str = "doc_id", text_col: st
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     keys, known = _classified(_rows(docs, id_col, text_col), scratch)
     leaders = known.groupBy("root").agg(F.min_by("text", F.struct("first_id", "text")).alias("text")).join(known.select("text", "first_id"), "text")
-    same = keys.filter("worded").groupBy("text", "id").agg(F.count(F.lit(1)).alias("_rows"))
-    leaders = leaders.join(same, (leaders["text"] == same["text"]) & leaders["first_id"].eqNullSafe(same["id"]))
-    leaders = scratch.keep(leaders.select(leaders["text"].alias("_text"), "first_id", "_rows"), "leaders")
-    kept = docs.withColumn("_key", F.xxhash64(text_col))
-    once = kept.join(leaders, (F.col("_key") == F.col("_text")) & F.col(id_col).eqNullSafe(F.col("first_id")))
-    repeated = once.filter("_rows > 1").dropDuplicates(["_key"])
-    result = once.filter("_rows = 1").select(*docs.columns)
+    same = keys.filter("worded").groupBy(F.col("text").alias("_text"), F.col("id").alias("_id")).agg(F.count(F.lit(1)).alias("_rows"))
+    leaders = leaders.join(same, (F.col("text") == F.col("_text")) & F.col("first_id").eqNullSafe(F.col("_id")))
+    leaders = scratch.keep(leaders.select("_text", "first_id", "_rows"), "leaders")
+    texts = docs.select(as_row(docs), docs[id_col].alias("id"), docs[text_col].alias("text"), F.xxhash64(docs[text_col]).alias("key"))
+    led = texts.join(leaders, (F.col("key") == F.col("_text")) & F.col("id").eqNullSafe(F.col("first_id")))
+    result = led.filter("_rows = 1").select("row")
     if not leaders.filter("_rows > 1").isEmpty():
-        result = result.unionByName(repeated.select(*docs.columns))
-    wordless = docs.filter(~F.coalesce(F.rlike(text_col, F.lit(r"[^\x20\x09-\x0D]")), F.lit(False)))
-    return result.unionByName(wordless)
+        result = result.unionByName(led.filter("_rows > 1").dropDuplicates(["key"]).select("row"))
+    wordless = texts.filter(~F.coalesce(F.rlike("text", F.lit(r"[^\x20\x09-\x0D]")), F.lit(False))).select("row")
+    return result.unionByName(wordless).select(*from_row(docs.columns))
 
 
 def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.session import checkpoint_root
 
@@ -35,3 +36,13 @@ class Scratch:
             target = jvm.org.apache.hadoop.fs.Path(path)
             target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
             self.made.discard(path)
+
+
+def as_row(df: DataFrame) -> Column:
+    """All columns as one struct named ``row``, so that columns added beside it cannot clash with them."""
+    return F.struct(*[df[f"`{name}`"] for name in df.columns]).alias("row")
+
+
+def from_row(columns: list[str], **changed: Column) -> list[Column]:
+    """The columns of ``row`` again, some of them changed."""
+    return [changed.get(name, F.col("row")[name]).alias(name) for name in columns]

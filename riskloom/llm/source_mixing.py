@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.scratch import Scratch
+from riskloom.llm.scratch import Scratch, as_row, from_row
 from riskloom.operators.ordering import HASH_RANGE, sequence
 from riskloom.sources.tables import read_table
 
@@ -97,10 +97,10 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     scratch = Scratch(docs.sparkSession, "source-mixing")
     plan = plan_mix(scratch.keep(sized_documents(docs, id_col, text_col, source_col), "sized"), scratch)
-    plan = plan.select(F.col("source").alias("_source"), "last_places")
-    taken = times_taken(queue_place(F.col(id_col), F.col(text_col)), F.col("last_places"))
-    mixed = docs.join(plan, docs[source_col].eqNullSafe(plan["_source"])).withColumn("_taken", taken).filter("_taken > 0")
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_taken")))).select(*docs.columns)
+    place = queue_place(docs[id_col], docs[text_col]).alias("place")
+    waiting = docs.select(as_row(docs), docs[source_col].alias("queue"), place)
+    mixed = waiting.join(plan, waiting["queue"].eqNullSafe(plan["source"])).withColumn("taken", times_taken(F.col("place"), F.col("last_places")))
+    return mixed.filter("taken > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("taken")))).select(*from_row(docs.columns))
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
