@@ -98,7 +98,8 @@ def remove_repeated_lines(docs: DataFrame, text_col: str = "text", min_chars: in
     by_doc = runs.groupBy("doc").agg(
         F.collect_list(F.struct("begin", "end")).alias("runs"), F.sum(F.col("end") - F.col("begin") + 1).alias("removed")
     )
-    joined = numbered.join(scratch.keep(by_doc, "runs"), "doc", "left")
+    # The runs grow with the corpus, so they are merged at every size and never broadcast.
+    joined = numbered.join(scratch.keep(by_doc, "runs").hint("merge"), "doc", "left")
     kept = F.filter(text_lines, lambda line, at: ~F.exists("runs", lambda run: at.between(run["begin"], run["end"])))
     text = F.when(F.col("runs").isNull(), F.col("row")[text_col]).otherwise(F.array_join(kept, "\n"))
     n_removed = F.coalesce("removed", F.lit(0)).cast("bigint").alias("n_removed")
