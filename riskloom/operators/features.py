@@ -15,13 +15,28 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom import spec
+from riskloom.operators.ordering import sequence
+
+
+def exact_medians(df: DataFrame, columns: list[str] | tuple[str, ...]) -> dict[str, float | None]:
+    """Median of each column (None for an empty one), from the running counts of its distinct values."""
+    cells = df.select(F.inline(F.array(*[
+        F.struct(F.lit(k).alias("column"), F.col(c).cast("double").alias("value")) for k, c in enumerate(columns)
+    ]))).where(F.col("value").isNotNull())
+    counts = cells.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+    ranked = sequence(counts, key="value", partition_by=["column"], running={"upto": "n"})
+    totals = counts.groupBy("column").agg(F.sum("n").alias("total"))
+    middle = ranked.join(totals, "column").groupBy("column").agg(
+        F.min(F.when(F.col("upto") >= F.floor((F.col("total") + 1) / 2), F.col("value"))).alias("low"),
+        F.min(F.when(F.col("upto") >= F.floor((F.col("total") + 2) / 2), F.col("value"))).alias("high"),
+    )
+    found = {r["column"]: (r["low"] + r["high"]) / 2 for r in middle.collect()}
+    return {c: found.get(k) for k, c in enumerate(columns)}
 
 
 def fill_statistics(df: DataFrame) -> DataFrame:
-    """One row: median of each scaled feature, mode of each binary feature, and their counts."""
-    aggs = []
-    for c in spec.SCALED_FEATURES:
-        aggs += [F.median(F.col(c)).alias(f"fill_{c}"), F.count(F.col(c)).alias(f"n_{c}")]
+    """One row: mode of each binary feature, and the count of values of each filled feature."""
+    aggs = [F.count(F.col(c)).alias(f"n_{c}") for c in spec.SCALED_FEATURES]
     for c in spec.BINARY_FEATURES:
         aggs += [F.mode(F.col(c), True).cast("double").alias(f"fill_{c}"), F.count(F.col(c)).alias(f"n_{c}")]
     return df.agg(*aggs)
@@ -65,6 +80,16 @@ class PreprocessingState:
             self.rows(), "feature string, position int, role string, fill double, mean double, scale double"
         )
 
+    @classmethod
+    def from_frame(cls, saved: DataFrame) -> "PreprocessingState":
+        """The state that ``frame`` holds (without the counts of fitted values)."""
+        rows = {r["feature"]: r for r in saved.collect()}
+        numeric = [f for f in rows if rows[f]["role"] == "numeric"]
+        return cls(
+            {f: r["fill"] for f, r in rows.items() if r["fill"] is not None},
+            {f: rows[f]["mean"] for f in numeric}, {f: rows[f]["scale"] for f in numeric},
+        )
+
     def columns(self, source_prefix: str = "") -> list[Column]:
         """The 13 transformed feature columns, as literal arithmetic on the raw ones.
 
@@ -102,8 +127,9 @@ def fit_preprocessing(df: DataFrame) -> PreprocessingState:
     """Fit fills (median, or mode for 0/1 features; 0 when a column is empty), then means and scales."""
     row = fill_statistics(df).first()
     state = PreprocessingState()
+    medians = exact_medians(df, spec.SCALED_FEATURES)
     for c in spec.SCALED_FEATURES + spec.BINARY_FEATURES:
-        value = row[f"fill_{c}"]
+        value = medians[c] if c in medians else row[f"fill_{c}"]
         state.fills[c] = 0.0 if value is None else float(value)
         state.n_values[c] = int(row[f"n_{c}"])
     moments = scaling_statistics(df, state.fills).first()
@@ -115,9 +141,8 @@ def fit_preprocessing(df: DataFrame) -> PreprocessingState:
 
 
 def whole_table_medians(df: DataFrame, columns: list[str] | tuple[str, ...]) -> dict[str, float | None]:
-    """Median of each column over all rows (NULL for an empty column), from one aggregate pass."""
-    row = df.agg(*[F.median(F.col(c)).alias(c) for c in columns]).first()
-    return {c: (None if row[c] is None else float(row[c])) for c in columns}
+    """Median of each column over all rows (None for an empty column)."""
+    return exact_medians(df, columns)
 
 
 def fill_with(df: DataFrame, fills: dict[str, float | None]) -> DataFrame:

@@ -96,9 +96,9 @@ def sequence(
     order = [F.col(c).desc() if descending else F.col(c).asc() for c in (key, *ties)]
     inside = Window.partitionBy(*parts, "_bucket").orderBy(*order)
     upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # Few buckets: broadcast the offsets. Many: a shuffle join on the bucket, which the
-    # window below needs anyway, so the two share one exchange.
-    small = n_buckets <= MAX_BROADCAST_BUCKETS
+    # Few buckets: broadcast the offsets. Many, or any number of groups: Spark decides by size; a
+    # shuffle join on the bucket shares its exchange with the window below.
+    small = n_buckets <= MAX_BROADCAST_BUCKETS and not parts
     joined = bucketed.join(F.broadcast(offsets) if small else offsets, [*parts, "_bucket"], "inner")
     result = joined.withColumn(out, (F.row_number().over(inside) - 1 + F.col("_off")).cast("bigint"))
     for name, src in running.items():

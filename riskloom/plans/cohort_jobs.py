@@ -137,21 +137,14 @@ def fit_standard_scaler(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fit_preprocessing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole fitted preprocessing state in feature order, also saved for scoring."""
-    from riskloom.session import workspace
-
-    state = _fit_on_labelled(spark, tables_dir)
-    frame = state.frame(spark)
-    frame.coalesce(1).write.mode("overwrite").parquet(workspace(spark, tables_dir, "preprocessing_state"))
-    return frame
+    return Layers(spark, tables_dir).preprocessing.frame(spark)
 
 
 def apply_preprocessing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Labelled rows transformed by the state fitted on all of them: filled, standardised, nrelbc as is."""
-    labelled = Layers(spark, tables_dir).labelled
-    state = FT.fit_preprocessing(labelled)
-    return state.transform(labelled, keep=["row_id"]).join(
-        labelled.select("row_id", spec.LABEL_COLUMN), "row_id"
-    ).select("row_id", *spec.FEATURES, F.col(spec.LABEL_COLUMN).cast("int"))
+    """Labelled rows transformed by the saved state: filled, standardised, nrelbc as is."""
+    layers = Layers(spark, tables_dir)
+    transformed = layers.preprocessing.transform(layers.labelled, keep=["row_id", spec.LABEL_COLUMN])
+    return transformed.select("row_id", *spec.FEATURES, F.col(spec.LABEL_COLUMN).cast("int"))
 
 
 def fit_side_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,6 +42,7 @@ def unmatched_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     unmatched = layers.resolved_headers.where(F.col("canonical").isNull())
     values = (
         layers.cells.where(F.col("value").isNotNull())
+        .join(unmatched.select("site_id", "header"), ["site_id", "header"], "left_semi")
         .groupBy("site_id", "header")
         .agg(F.count(F.lit(1)).alias("n_values"))
     )
@@ -102,13 +103,13 @@ def site_label_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lost_values_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per site and feature, non-missing raw cells that cleaning turns into missing values."""
-    cells = _cells_of(Layers(spark, tables_dir), spec.FEATURES, True)
+    cells = _cells_of(Layers(spark, tables_dir), spec.FEATURES, False)
     cleaned = F.when(
         F.col("canonical").isin(*spec.NUMERIC_FEATURES), C.extract_number(F.col("value"))
     ).otherwise(C.binary_bit(F.col("value")))
     return (
         cells.groupBy("site_id", F.col("canonical").alias("feature"))
-        .agg(F.count(F.lit(1)).alias("raw_values"), F.count_if(cleaned.isNull()).alias("lost"))
+        .agg(F.count("value").alias("raw_values"), F.count_if(F.col("value").isNotNull() & cleaned.isNull()).alias("lost"))
         .select(
             "site_id",
             "feature",

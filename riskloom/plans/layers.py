@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import spec
+from riskloom.operators import features as FT
 from riskloom.operators import harmonise as H
 from riskloom.operators import requests as RQ
 from riskloom.operators.ordering import HASH_RANGE, sequence
@@ -30,6 +31,11 @@ from riskloom.sources import intake
 from riskloom.sources.tables import read_table
 
 
+#: The input tables that the cohort and all its layers are made of, and those of the request layers.
+COHORT_TABLES = ("uploads", "sites")
+REQUEST_TABLES = ("assessment_requests",)
+
+
 class NoLabelledRows(RuntimeError):
     """Raised when harmonising leaves no row with a valid 0/1 label."""
 
@@ -41,8 +47,8 @@ class Layers:
         self.spark = spark
         self.tables_dir = tables_dir
 
-    def path(self, name: str) -> str:
-        return workspace(self.spark, self.tables_dir, "tables", name)
+    def path(self, name: str, inputs: tuple[str, ...] = COHORT_TABLES) -> str:
+        return workspace(self.spark, self.tables_dir, name, inputs=inputs)
 
     # ------------------------------------------------------------ inputs
     @cached_property
@@ -122,18 +128,27 @@ class Layers:
 
         return materialize(self.spark, self.path("split"), build)
 
+    @cached_property
+    def preprocessing(self) -> FT.PreprocessingState:
+        """The preprocessing state fitted on all labelled rows, written once and then loaded."""
+        saved = materialize(
+            self.spark, self.path("preprocessing_state"),
+            lambda: FT.fit_preprocessing(self.labelled).frame(self.spark).coalesce(1),
+        )
+        return FT.PreprocessingState.from_frame(saved)
+
     # ------------------------------------------------------------ requests
     @cached_property
     def decoded_requests(self) -> DataFrame:
         """One row per distinct request with its body decoded (kind, n_values, 13 feature texts)."""
         return materialize(
-            self.spark, self.path("decoded_requests"), lambda: RQ.decoded(RQ.distinct_requests(self.requests))
+            self.spark, self.path("decoded_requests", REQUEST_TABLES), lambda: RQ.decoded(RQ.distinct_requests(self.requests))
         )
 
     @cached_property
     def quarantined_requests(self) -> DataFrame:
         """Requests whose body cannot become a record, with the reason."""
-        return materialize(self.spark, self.path("quarantined_requests"), lambda: RQ.quarantined(self.decoded_requests))
+        return materialize(self.spark, self.path("quarantined_requests", REQUEST_TABLES), lambda: RQ.quarantined(self.decoded_requests))
 
     def labelled_with_split(self) -> DataFrame:
         return self.labelled.join(self.split.drop(spec.LABEL_COLUMN), "row_id")

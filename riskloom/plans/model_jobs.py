@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import math
 import random
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +22,12 @@ from riskloom.operators import features as FT
 from riskloom.operators import requests as RQ
 from riskloom.operators import scoring as SC
 from riskloom.operators import training as TR
-from riskloom.plans.layers import Layers
+from riskloom.plans.layers import COHORT_TABLES, REQUEST_TABLES, Layers
 from riskloom.plans.request_jobs import RequestLayers, _lifestyle, with_thresholds
-from riskloom.session import materialize, path_exists, publish, workspace
+from riskloom.session import checkpoint_root, finished_runs, input_key, materialize, model_workspace, path_exists, publish
 
 KEEP = ("row_id", spec.LABEL_COLUMN)
+ROWS_PER_PARTITION = 20_000
 METRICS_SCHEMA = (
     "accuracy double, precision double, recall double, f1 double, roc_auc double, "
     "optimal_threshold double, n_train bigint, n_test bigint"
@@ -44,7 +46,11 @@ def fit_model(train_rows: DataFrame, params: dict) -> tuple:
     ).first()
     weight = TR.class_weight(int(counts["neg"]), int(counts["pos"]))
     vectors = TR.assemble(state.transform(train_rows, keep=KEEP))
+    # Row sampling depends on how rows are dealt out, so the layout depends on the rows alone.
+    parts = math.ceil((counts["neg"] + counts["pos"]) / ROWS_PER_PARTITION) or 1
     vectors = TR.with_weight(vectors, weight).select(*KEEP, "features", "weight")
+    vectors = vectors.repartition(parts, "row_id").sortWithinPartitions("row_id")
+    checkpoint_root(train_rows.sparkSession)  # boosting cuts its lineage there
     vectors.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = TR.classifier(params).fit(vectors)
@@ -65,7 +71,10 @@ def evaluate_holdout(scored: DataFrame) -> dict:
 
 
 class ModelRun:
-    """Train, evaluate and save the bundle of one parameter set; reuse it when already written.
+    """Train, evaluate and save the bundle of one parameter set.
+
+    The newest saved run is used as it is, whatever has arrived since, until
+    ``train`` is called: that trains anew when the cohort's tables have changed.
 
     Everything a run writes (bundle, metrics, per-class report) goes to a
     staging folder that is renamed into place at the end, so a concurrent or
@@ -77,8 +86,21 @@ class ModelRun:
         self.tables_dir = tables_dir
         self.layers = Layers(spark, tables_dir)
         self.params = dict(params or spec.DEFAULT_MODEL_PARAMS)
-        self.base = workspace(spark, tables_dir, "models", _params_key(self.params))
-        self.run_path = f"{self.base}/run"
+        self.base = model_workspace(spark, tables_dir, _params_key(self.params))
+        saved = [path for path in finished_runs(spark, self.base) if path_exists(spark, f"{path}/metrics/_SUCCESS")]
+        self.run_path = saved[-1] if saved else self._path_of_present_cohort()
+
+    def _path_of_present_cohort(self) -> str:
+        return f"{self.base}/run-{input_key(self.spark, self.tables_dir, COHORT_TABLES)}"
+
+    def train(self) -> "ModelRun":
+        """The run on the present cohort, trained unless it was already."""
+        self.run_path = self._path_of_present_cohort()
+        return self.ensure()
+
+    def result_path(self, name: str, inputs: tuple[str, ...]) -> str:
+        """Where this run's results on the present state of some input tables are written."""
+        return f"{self.ensure().run_path}/{name}-{input_key(self.spark, self.tables_dir, inputs)}"
 
     @property
     def bundle_path(self) -> str:
@@ -92,6 +114,8 @@ class ModelRun:
         scored = TR.score(model, state, test_rows, KEEP).select(
             F.col(spec.LABEL_COLUMN).alias("y"), F.col("proba").alias("s")
         )
+        scored.write.parquet(f"{target}/holdout_scores")
+        scored = self.spark.read.parquet(f"{target}/holdout_scores")
         figures = evaluate_holdout(scored)
         n_train, n_test = train_rows.count(), test_rows.count()
         row = (figures["accuracy"], figures["precision"], figures["recall"], figures["f1"], figures["roc_auc"],
@@ -107,7 +131,7 @@ class ModelRun:
         import uuid
 
         if not path_exists(self.spark, f"{self.run_path}/metrics/_SUCCESS"):
-            staging = f"{self.run_path}.staging-{uuid.uuid4().hex[:8]}"
+            staging = f"{self.base}/staging-{uuid.uuid4().hex[:8]}"
             self._train_and_save(staging)
             publish(self.spark, staging, self.run_path)
         return self
@@ -122,7 +146,7 @@ class ModelRun:
 
 def train_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the default model on the training split and return its hold-out figures."""
-    return ModelRun(spark, tables_dir).metrics()
+    return ModelRun(spark, tables_dir).train().metrics()
 
 
 def score_cohort_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,7 +162,7 @@ def score_cohort_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
             (F.col("proba") >= spec.PREDICTION_CUT).cast("int").alias("pred"),
         )
 
-    return materialize(spark, f"{run.base}/cohort_predictions", build)
+    return materialize(spark, run.result_path("cohort_predictions", COHORT_TABLES), build)
 
 
 def scored_requests(spark: SparkSession, tables_dir: str, bundle: TR.Bundle | None = None) -> DataFrame:
@@ -177,10 +201,15 @@ def assess(dec: DataFrame, bundle: TR.Bundle) -> DataFrame:
 
 
 def score_requests_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Assessments of every distinct request from the saved model, written keyed by request_id."""
+    """Assessments of every distinct request from the saved model, written keyed by request_id.
+
+    Requests that cannot be scored are written to the quarantine table with their reason.
+    """
     run = ModelRun(spark, tables_dir)
     bundle = run.bundle()
-    return materialize(spark, f"{run.base}/request_assessments", lambda: scored_requests(spark, tables_dir, bundle))
+    Layers(spark, tables_dir).quarantined_requests  # written here, once
+    path = run.result_path("request_assessments", REQUEST_TABLES)
+    return materialize(spark, path, lambda: scored_requests(spark, tables_dir, bundle))
 
 
 def site_risk_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,7 +228,7 @@ def model_bundle_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the bundle to a new folder, load it back, and compare both models' scores on every labelled row."""
     run = ModelRun(spark, tables_dir)
     bundle = run.bundle()
-    copy_path = f"{run.base}/roundtrip"
+    copy_path = f"{run.run_path}/roundtrip"
     bundle.save(spark, copy_path)
     loaded = TR.Bundle.load(spark, copy_path)
     labelled = Layers(spark, tables_dir).labelled
@@ -271,7 +300,7 @@ def _fold_scores(layers: Layers, params: dict) -> DataFrame:
 def cross_validate_fixed_params(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three-fold stratified cross-validation of the default settings, average precision per fold."""
     layers = Layers(spark, tables_dir)
-    path = workspace(spark, tables_dir, "models", _params_key(spec.DEFAULT_MODEL_PARAMS), "cross_validation")
+    path = layers.path(f"cross_validation-{_params_key(spec.DEFAULT_MODEL_PARAMS)}")
     return materialize(spark, path, lambda: _fold_scores(layers, spec.DEFAULT_MODEL_PARAMS))
 
 
@@ -300,12 +329,11 @@ TUNING_SCHEMA = (
 )
 
 
-def _search(spark: SparkSession, tables_dir: str, parallelism: int | None) -> DataFrame:
+def _search(spark: SparkSession, tables_dir: str, parallelism: int | None, candidates: list[dict]) -> DataFrame:
     from concurrent.futures import ThreadPoolExecutor
 
     layers = Layers(spark, tables_dir)
     train = layers.labelled_with_split().where(F.col("split") == "train")
-    candidates = draw_candidates()
     folds = []
     for k in range(spec.N_FOLDS):
         fit_rows, valid_rows = train.where(F.col("fold") != k), train.where(F.col("fold") == k)
@@ -345,20 +373,25 @@ def _search(spark: SparkSession, tables_dir: str, parallelism: int | None) -> Da
         rows.append((c, int(p["n_estimators"]), int(p["max_depth"]), float(p["learning_rate"]), float(p["subsample"]),
                      float(p["colsample"]), float(p["min_child_weight"]), float(p["gamma"]), means[c], ranks[c]))
     best = ModelRun(spark, tables_dir, candidates[order[0]])
-    best.ensure()
+    best.train()
     return spark.createDataFrame(rows, TUNING_SCHEMA)
 
 
-def tune_risk_model(spark: SparkSession, tables_dir: str, parallelism: int | None = None) -> DataFrame:
+def tune_risk_model(spark: SparkSession, tables_dir: str, parallelism: int | None = None,
+                    candidates: list[dict] | None = None) -> DataFrame:
     """Randomised search of 20 grid settings by 3-fold stratified CV on average precision; best refitted.
 
+    ``candidates`` replaces the settings drawn from the grid.
+
     Preprocessing is fitted inside each fold's training part, once per fold;
     the 60 (candidate, fold) fits are submitted concurrently so the cluster
     runs several tree builds at a time. The best settings are refitted on all
     training rows and saved as a bundle.
     """
-    path = workspace(spark, tables_dir, "models", "tuning")
-    return materialize(spark, path, lambda: _search(spark, tables_dir, parallelism))
+    candidates = candidates or draw_candidates()
+    key = hashlib.sha1(json.dumps(candidates, sort_keys=True).encode()).hexdigest()[:10]
+    path = Layers(spark, tables_dir).path(f"tuning-{key}")
+    return materialize(spark, path, lambda: _search(spark, tables_dir, parallelism, candidates))
 
 
 def model_classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from riskloom import spec
 from riskloom.functions.cleaning import stand_in_points, token
-from riskloom.operators import features as FT
 from riskloom.operators import requests as RQ
 from riskloom.operators import scoring as SC
 from riskloom.plans.layers import Layers
@@ -191,7 +190,7 @@ def late_requests_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
 def processed_feature_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For requests asking for debug output, the 13 feature values the model sees after preprocessing."""
     cleaned = RequestLayers(spark, tables_dir).cleaned
-    state = FT.fit_preprocessing(Layers(spark, tables_dir).labelled)
+    state = Layers(spark, tables_dir).preprocessing
     debug = cleaned.where(token(F.col("debug")) == "true")
     transformed = state.transform(debug, keep=["request_id"])
     pairs = [x for f in spec.FEATURES for x in (F.lit(f), F.col(f))]

@@ -2,80 +2,86 @@
 
 Everything goes under the shared folder the cluster names in
 ``spark.checkpoint.dir``, so any executor can read it back and a lost
-executor never takes written state with it. Only when the setting is absent,
-as in a local run, is a fresh private folder created and registered.
+executor never takes written state with it. Only when the setting is absent
+in a run on a single machine is a fresh private folder created and registered.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
 
+from riskloom.sources.tables import table_path
+
 _WORKSPACE_NAME = "riskloom"
 # Optional session setting that places the workspace elsewhere than the checkpoint folder.
 WORKSPACE_CONF = "riskloom.workspace.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; creates and registers one only when none is set."""
+    """The session's checkpoint folder, registered with Spark; a private one is created only on a single machine."""
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = sc.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="riskloom-checkpoints-")
-        sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
+        sc.setCheckpointDir(_configured_root(spark) or _private_root(spark))
+        root = sc.getCheckpointDir()
     return root
 
 
-_INPUT_KEYS: dict[str, str] = {}
+def _configured_root(spark: SparkSession) -> str | None:
+    return spark.conf.get(WORKSPACE_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
+
 
+def _private_root(spark: SparkSession) -> str:
+    master = spark.sparkContext.master
+    if not re.match(r"local(\[|$)", master):
+        raise RuntimeError(f"spark.checkpoint.dir must name a folder that all executors share (master: {master})")
+    return tempfile.mkdtemp(prefix="riskloom-checkpoints-")
 
-def _input_key(spark: SparkSession, tables_dir: str) -> str:
-    """Digest of the input folder's path and its files' sizes and modification times."""
+
+def _folder(spark: SparkSession, tables_dir: str, *parts: str) -> str:
+    """A folder of this library for one input folder, known by the input folder's path."""
+    root = _configured_root(spark) or os.path.dirname(checkpoint_root(spark).rstrip("/"))
     path = os.path.abspath(tables_dir) if "://" not in tables_dir else tables_dir
-    if path not in _INPUT_KEYS:
-        digest = hashlib.sha1(path.encode("utf-8"))
-        try:
-            fs, jpath, _ = _hadoop_fs(spark, path)
-            for status in sorted(fs.listStatus(jpath), key=lambda st: st.getPath().getName()):
-                summary = fs.getContentSummary(status.getPath())
-                digest.update(
-                    f"{status.getPath().getName()}:{summary.getLength()}:{status.getModificationTime()}".encode()
-                )
-        except Exception:
-            pass
-        _INPUT_KEYS[path] = digest.hexdigest()[:16]
-    return _INPUT_KEYS[path]
+    key = hashlib.sha1(path.encode("utf-8")).hexdigest()[:16]
+    return "/".join([root.rstrip("/"), _WORKSPACE_NAME, key, *parts])
+
+
+def input_key(spark: SparkSession, tables_dir: str, tables: tuple[str, ...]) -> str:
+    """Digest of the named tables' files: their names, sizes and modification times, as they are now."""
+    digest = hashlib.sha1()
+    for table in sorted(tables):
+        fs, path, _ = _hadoop_fs(spark, table_path(tables_dir, table))
+        for status in sorted(fs.listStatus(path), key=lambda st: st.getPath().getName()):
+            digest.update(f"{table}/{status.getPath().getName()}:{status.getLen()}:{status.getModificationTime()};".encode())
+    return digest.hexdigest()[:16]
 
 
 def stream_workspace(spark: SparkSession, tables_dir: str, *parts: str) -> str:
-    """A folder for a stream's checkpoint and sinks, keyed by the input folder's path only.
+    """A folder for a stream's checkpoint and sinks.
 
-    Unlike ``workspace`` it does not change when new files land in the input
-    folder, so a restarted stream finds its checkpoint and resumes.
+    It changes neither with new files in the input folder nor with the code, so
+    a restarted stream finds its checkpoint and resumes.
     """
-    configured = spark.conf.get(WORKSPACE_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
-    root = configured or os.path.dirname(checkpoint_root(spark).rstrip("/"))
-    path = os.path.abspath(tables_dir) if "://" not in tables_dir else tables_dir
-    key = hashlib.sha1(path.encode("utf-8")).hexdigest()[:16]
-    return "/".join([root.rstrip("/"), _WORKSPACE_NAME, CODE_VERSION, "streams", key, *parts])
+    return _folder(spark, tables_dir, "streams", *parts)
+
+
+def model_workspace(spark: SparkSession, tables_dir: str, *parts: str) -> str:
+    """A folder for trained models, which stay until someone trains anew."""
+    return _folder(spark, tables_dir, "models", *parts)
 
 
-def workspace(spark: SparkSession, tables_dir: str, *parts: str) -> str:
-    """A stable folder for one input folder's derived state, under the checkpoint root.
+def workspace(spark: SparkSession, tables_dir: str, *parts: str, inputs: tuple[str, ...]) -> str:
+    """A folder for tables derived from the input tables ``inputs``.
 
-    The root is ``riskloom.workspace.dir`` when the session sets it, else the
-    configured ``spark.checkpoint.dir``. The folder is keyed by this code's
-    version and the input files' sizes and times, so a change to either
-    never reuses stale tables.
+    It is keyed by those tables' present files and by this code's version, so a
+    change to either never reuses stale tables, and other tables don't matter.
     """
-    configured = spark.conf.get(WORKSPACE_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
-    root = configured or os.path.dirname(checkpoint_root(spark).rstrip("/"))
-    key = _input_key(spark, tables_dir)
-    return "/".join([root.rstrip("/"), _WORKSPACE_NAME, CODE_VERSION, key, *parts])
+    return _folder(spark, tables_dir, "tables", CODE_VERSION, input_key(spark, tables_dir, inputs), *parts)
 
 
 _SHIPPED: set[str] = set()
@@ -135,6 +141,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def finished_runs(spark: SparkSession, path: str) -> list[str]:
+    """The finished runs in a folder (named ``run-...``), oldest first; none when the folder is missing."""
+    fs, jpath, _ = _hadoop_fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    found = [st for st in fs.listStatus(jpath) if st.getPath().getName().startswith("run-")]
+    return [f"{path}/{st.getPath().getName()}" for st in sorted(found, key=lambda st: st.getModificationTime())]
+
+
 def materialize(spark: SparkSession, path: str, build, partition_by: list[str] | None = None):
     """Read the Parquet table at ``path``, writing it first from ``build()`` when absent.
 
