@@ -23,7 +23,7 @@ from riskloom.sources.tables import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Pre-tokens whose ids a Python worker remembers.
-MEMORY_ENTRIES = 300_000
+MEMORY_ENTRIES = 200_000
 #: Byte b is written as the character U+0100 + b: no white space, no letter case, none that SentencePiece reserves.
 BYTE_TO_CHAR = {b: 0x100 + b for b in range(256)}
 
@@ -97,43 +97,26 @@ class Encoder:
         return b"".join(map(self.known.__getitem__, parts))
 
 
-def encode_texts(docs: DataFrame, rank_file: str, text_col: str = "text", keep: tuple[str, ...] = ("doc_id",),
-                 pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """The ``keep`` columns and ``ids``, the token ids of each whole text.
-
-    Special-token strings in a text are ordinary text. A null text counts as empty and has no ids. Each row is
-    encoded on its own, so repeated rows give repeated results; other columns are not read.
-    """
-    spark = docs.sparkSession
-    ship_package(spark)
+def _encoding(spark: SparkSession, rank_file: str, pattern: str):
+    """A function that replaces the last column of Arrow batches, a text, with its ``ids``."""
     model = spark.sparkContext.broadcast(sentencepiece_model(read_ranks(rank_file)))
 
     def run(batches):
         encoder = Encoder(model.value, pattern)
         for batch in batches:
-            texts = batch.column(batch.num_columns - 1)
             for start in range(0, batch.num_rows, 256):
-                part = texts.slice(start, 256)
-                encoded = [encoder.encode(text or "") for text in part.to_pylist()]
+                part = batch.slice(start, 256)
+                encoded = [encoder.encode(text or "") for text in part.column(part.num_columns - 1).to_pylist()]
                 ends = np.cumsum([0, *(len(x) // 4 for x in encoded)]).astype(np.int32)
                 ids = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(encoded), np.int32))
-                kept = [batch.column(k).slice(start, 256) for k in range(batch.num_columns - 1)]
-                yield pa.RecordBatch.from_arrays([*kept, ids], names=[*batch.schema.names[:-1], "ids"])
-
-    fields = ", ".join(f"`{name}` {docs.schema[name].dataType.simpleString()}" for name in keep)
-    rows = docs.select(*keep, F.col(text_col).alias("_text"))
-    return rows.mapInArrow(run, f"{fields}, ids array<int>")
+                kept = [part.column(k) for k in range(part.num_columns - 1)]
+                yield pa.RecordBatch.from_arrays([*kept, ids], names=[*part.schema.names[:-1], "ids"])
 
+    return run
 
-def decode_ids(encoded: DataFrame, rank_file: str, ids_col: str = "ids") -> DataFrame:
-    """All columns and ``decoded``, the bytes that the ids stand for.
 
-    The bytes of a whole text are its UTF-8 form; a part of one may end inside a character. Null ids decode to
-    no bytes. An id that is not in the vocabulary is an error. An existing column ``decoded`` is replaced.
-    """
-    spark = encoded.sparkSession
-    ship_package(spark)
-    encoded = encoded.drop("decoded")
+def _decoding(spark: SparkSession, rank_file: str, ids_col: str):
+    """A function that adds to Arrow batches the bytes ``decoded`` from their ids."""
     tokens = read_ranks(rank_file)
     table = spark.sparkContext.broadcast((b"".join(tokens), np.array([0, *map(len, tokens)])))
 
@@ -141,27 +124,57 @@ def decode_ids(encoded: DataFrame, rank_file: str, ids_col: str = "ids") -> Data
         data, lengths = np.frombuffer(table.value[0], np.uint8), table.value[1][1:]
         begins = np.cumsum(table.value[1])[:-1]
         for batch in batches:
-            lists = batch.column(ids_col)
             for start in range(0, batch.num_rows, 256):
-                part = lists.slice(start, 256)
-                ids = part.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-                counts = np.array([0 if n is None else n for n in part.value_lengths().to_pylist()], np.int64)
+                part = batch.slice(start, 256)
+                lists = part.column(part.schema.get_field_index(ids_col))
+                ids = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+                counts = np.array([0 if n is None else n for n in lists.value_lengths().to_pylist()], np.int64)
                 sizes = lengths[ids]
                 ends = np.concatenate([[0], np.cumsum(sizes)])
                 out = data[np.repeat(begins[ids] - ends[:-1], sizes) + np.arange(ends[-1])]
                 bounds = ends[np.concatenate([[0], np.cumsum(counts)])].astype(np.int32)
                 binary = pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(bounds), pa.py_buffer(out)])
-                kept = [batch.column(k).slice(start, 256) for k in range(batch.num_columns)]
-                yield pa.RecordBatch.from_arrays([*kept, binary], names=[*batch.schema.names, "decoded"])
+                yield pa.RecordBatch.from_arrays([*part.columns, binary], names=[*part.schema.names, "decoded"])
+
+    return run
+
+
+def _fields(df: DataFrame, names: list[str] | tuple[str, ...]) -> str:
+    return ", ".join(f"`{name}` {df.schema[name].dataType.simpleString()}" for name in names)
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
-    return encoded.mapInArrow(run, f"{fields}, decoded binary")
+
+def encode_texts(docs: DataFrame, rank_file: str, text_col: str = "text", keep: tuple[str, ...] = ("doc_id",),
+                 pattern: str = SPLIT_PATTERN, decode: bool = False) -> DataFrame:
+    """The ``keep`` columns and ``ids``, the token ids of each whole text; with ``decode`` also ``decoded``.
+
+    ``decoded`` is what ``decode_ids`` makes of the ids, found in the same pass. Special-token strings in a text are
+    ordinary text. A null text counts as empty and has no ids. Each row is encoded on its own, so repeated rows give
+    repeated results; other columns are not read.
+    """
+    spark = docs.sparkSession
+    ship_package(spark)
+    encode = _encoding(spark, rank_file, pattern)
+    rows, fields = docs.select(*keep, F.col(text_col).alias("_text")), f"{_fields(docs, keep)}, ids array<int>"
+    if not decode:
+        return rows.mapInArrow(encode, fields)
+    back = _decoding(spark, rank_file, "ids")
+    return rows.mapInArrow(lambda batches: back(encode(batches)), f"{fields}, decoded binary")
+
+
+def decode_ids(encoded: DataFrame, rank_file: str, ids_col: str = "ids") -> DataFrame:
+    """All columns and ``decoded``, the bytes that the ids stand for.
+
+    The bytes of a whole text are its UTF-8 form; a part of one may end inside a character. Null ids decode to
+    no bytes. An id that is not in the vocabulary is an error. An existing column ``decoded`` is replaced.
+    """
+    ship_package(encoded.sparkSession)
+    encoded = encoded.drop("decoded")
+    return encoded.mapInArrow(_decoding(encoded.sparkSession, rank_file, ids_col), f"{_fields(encoded, encoded.columns)}, decoded binary")
 
 
 def token_digests(docs: DataFrame, rank_file: str) -> DataFrame:
     """Per document: its number of tokens, and digests of the ids and of the text decoded from them."""
-    decoded = decode_ids(encode_texts(docs, rank_file), rank_file)
-    return decoded.select(
+    return encode_texts(docs, rank_file, decode=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
