@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.byte_bpe import RANK_FILE, decode_ids, encode_texts
+from riskloom.llm.byte_bpe import RANK_FILE, encode_texts
 from riskloom.llm.language_id import UNDETERMINED, fit_languages, identify_languages
 from riskloom.llm.line_dedup import remove_repeated_lines
 from riskloom.llm.near_duplicates import keep_one_of_each_class
@@ -49,7 +49,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document of the mix, and whether they decode to the very text."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
-    decoded = decode_ids(encode_texts(docs, ranks, keep=("doc_id", "lang", "source", "text")), ranks)
+    decoded = encode_texts(docs, ranks, keep=("doc_id", "lang", "source", "text"), decode=True)
     exact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return decoded.select("doc_id", "lang", "source", F.size("ids").cast("bigint").alias("n_tokens"), "ids", exact.alias("decodes_exactly"))
 
