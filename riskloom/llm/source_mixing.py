@@ -81,7 +81,9 @@ def plan_mix(sized: DataFrame, scratch: Scratch, passes: int = MAX_PASSES, **sha
     served = sequence(waiting, "finish", ties=["number", "pass", "place", "size"], running={"total": "size"}, rows_per_bucket=ROWS_PER_BUCKET)
     last = served.filter(F.col("total") <= budget).groupBy("number").pivot("pass", list(range(passes))).agg(F.max("place"))
     places = F.array(*[F.col(str(k)) for k in range(passes)])
-    return targets.join(last, "number", "left").select("source", "source_size", "target", places.alias("last_places"))
+    planned = targets.join(last, "number", "left").select("source", "source_size", "target", places.alias("last_places"))
+    # Written, so that its size is known: a row per source goes to the documents, not they to it.
+    return scratch.keep(planned, "plan")
 
 
 def times_taken(place: Column, last_places: Column) -> Column:
