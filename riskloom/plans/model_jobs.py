@@ -288,8 +288,9 @@ def _fold_scores(layers: Layers, params: dict) -> DataFrame:
         model, state = fit_model(fit_rows, params)
         scored = TR.score(model, state, valid_rows, KEEP).select(
             F.col(spec.LABEL_COLUMN).alias("y"), F.col("proba").alias("s")
-        )
+        ).persist(StorageLevel.MEMORY_AND_DISK)  # the trees run once, however often the scores are read
         ap = EV.average_precision(scored).first()["average_precision"]
+        scored.unpersist()
         return (k, fit_rows.count(), valid_rows.count(), ap)
 
     with ThreadPoolExecutor(max_workers=spec.N_FOLDS) as pool:
@@ -351,7 +352,10 @@ def _search(spark: SparkSession, tables_dir: str, parallelism: int | None, candi
         vectors, valid = folds[k]
         model = TR.classifier(candidates[c]).fit(vectors)
         scored = model.transform(valid).select(F.col(spec.LABEL_COLUMN).alias("y"), TR.probability().alias("s"))
-        return c, k, EV.average_precision(scored).first()["average_precision"]
+        scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
+        ap = EV.average_precision(scored).first()["average_precision"]
+        scored.unpersist()
+        return c, k, ap
 
     tasks = [(c, k) for c in range(len(candidates)) for k in range(spec.N_FOLDS)]
     workers = parallelism or spark.sparkContext.defaultParallelism

@@ -210,11 +210,11 @@ def _parse_partition(batches: Iterator[pd.DataFrame], emit_rows: bool) -> Iterat
             try:
                 header, rows = decode_table(fmt, bytes(content))
             except UnreadableFile as exc:
-                add(upload_id, site_id, "file", status="unreadable", reason=str(exc)[:500])
+                add(upload_id, site_id, "file", status="unreadable", reason=str(exc))
                 continue
             except Exception as exc:
                 # any other decoding failure still only marks this one file
-                add(upload_id, site_id, "file", status="unreadable", reason=f"{type(exc).__name__}: {exc}"[:500])
+                add(upload_id, site_id, "file", status="unreadable", reason=f"{type(exc).__name__}: {exc}")
                 continue
             add(upload_id, site_id, "file", "ok", len(rows), len(header), cells=header)
             if not emit_rows:
