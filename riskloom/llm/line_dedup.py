@@ -1,14 +1,15 @@
 """Removal of repeated runs of lines, found in a suffix array over line ids by prefix doubling.
 
 Every line of the corpus is a position, and the suffix that begins there is known by its first lines. Suffixes
-that agree in them form an interval of the suffix array with that common prefix. Intervals start with one line;
-each round joins an interval's prefix with that of the suffix right behind it, which about doubles its length,
-and keeps the intervals that still hold several suffixes. Only these intervals are needed, not the order of
-the suffixes inside them, so an interval is named by its first suffix in the corpus. Suffixes whose prefix is
-unique leave the table at once, and a prefix stops growing when it is long enough to matter.
-
-A prefix of ``min_chars`` characters or more that the corpus holds earlier is a repeated run. The run extends
-over neighbouring lines for as long as each pair of lines is also a repeat, and is then deleted as a whole.
+that agree in their first 1, 2, 4, ... lines form an interval of the suffix array with that common prefix. Only
+these intervals are needed, not the order of the suffixes inside them, so an interval is named by its first suffix
+in the corpus. Each round joins an interval with that of the suffix right behind its prefix, which doubles the
+length; suffixes whose prefix is unique leave the table at once.
+
+A run of lines of any length is covered by two overlapping prefixes of the largest power of two that fits, so
+two runs are equal when they agree in both intervals. The runs to compare are, for every line, the shortest one
+that begins there and the shortest one that ends there with ``min_chars`` characters: each line of a longer
+repeated run lies in a repeated one of these.
 """
 
 from __future__ import annotations
@@ -23,61 +24,77 @@ from riskloom.sources.tables import read_table
 MIN_CHARS = 60
 
 
-def _grow(short: DataFrame, behind: DataFrame) -> DataFrame:
-    """The intervals of the prefixes made of each row's prefix and of that right behind it; unique ones are gone."""
-    behind = behind.select(
-        F.col("at").alias("_next"), F.col("first").alias("_right"), F.col("lines").alias("_more"), F.col("chars").alias("_chars")
+def _named(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows whose keys occur more than once, with ``first``, the first position that has them."""
+    names = rows.groupBy(*keys).agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("_n")).filter("_n > 1").drop("_n")
+    return rows.join(names, keys)
+
+
+def _pairs(rows: DataFrame, prefixes: DataFrame, ahead) -> DataFrame:
+    """The rows with the intervals ``left`` and ``right`` of the prefixes at their position and ``ahead`` lines on."""
+    left = prefixes.select("at", F.col("first").alias("left"))
+    right = prefixes.select(F.col("at").alias("_next"), F.col("first").alias("right"))
+    return rows.join(left, "at").join(right, F.col("at") + ahead == F.col("_next")).drop("_next")
+
+
+def _shortest_runs(repeated: DataFrame, min_chars: int) -> DataFrame:
+    """(at, doc, begin, size): the shortest runs of two or more repeated lines that have ``min_chars`` characters."""
+    stretch = F.col("pos") - F.row_number().over(Window.partitionBy("doc").orderBy("pos"))
+    in_stretch = Window.partitionBy("doc", "stretch")
+    after = F.sum("chars").over(in_stretch.orderBy("pos").rowsBetween(Window.unboundedPreceding, 0))
+    lines = (
+        repeated.withColumn("stretch", stretch).withColumn("after", after).withColumn("before", F.col("after") - F.col("chars"))
+        .withColumn("start", F.min("pos").over(in_stretch))
     )
-    joined = short.join(behind, F.col("at") + F.col("lines") == F.col("_next")).select(
-        "at", F.col("first").alias("_left"), F.col("lines").alias("_lines"), "_right", "_more",
-        (F.col("lines") + F.col("_more")).alias("lines"), (F.col("chars") + F.col("_chars")).alias("chars"),
+    # The last line that begins within the next min_chars characters completes the run from here.
+    reach = in_stretch.orderBy("before").rangeBetween(Window.unboundedPreceding, min_chars - 1)
+    # The run up to here begins behind the last line that ends min_chars characters ago.
+    passed = in_stretch.orderBy("after").rangeBetween(Window.unboundedPreceding, -min_chars)
+    lines = (
+        lines.withColumn("to", F.max("pos").over(reach)).withColumn("reached", F.max("after").over(reach))
+        .withColumn("since", F.coalesce(F.max("pos").over(passed) + 1, F.col("start")))
+    )
+    onward = F.when(F.col("reached") - F.col("before") >= min_chars, F.struct(F.col("pos").alias("begin"), F.col("to").alias("end")))
+    back = F.when(F.col("after") >= min_chars, F.struct(F.col("since").alias("begin"), F.col("pos").alias("end")))
+    runs = lines.select("at", "doc", "pos", F.explode(F.array(onward, back)).alias("run")).filter("run.end > run.begin")
+    return runs.select(
+        (F.col("at") - F.col("pos") + F.col("run.begin")).alias("at"), "doc", F.col("run.begin").alias("begin"),
+        (F.col("run.end") - F.col("run.begin") + 1).alias("size"),
     )
-    keys = ["_left", "_lines", "_right", "_more"]
-    intervals = joined.groupBy(*keys).agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("_n")).filter("_n > 1")
-    return joined.join(intervals, keys).select("at", "lines", "chars", "first")
 
 
 def repeated_runs(lines: DataFrame, scratch: Scratch, min_chars: int = MIN_CHARS) -> DataFrame:
-    """(doc, begin, end): the lines of each document that belong to later copies.
+    """(doc, begin, end): the lines of each document that belong to later copies, as runs that do not touch.
 
     ``lines`` has one row per line: ``at`` numbers all lines so that the next line of a document has the next
     number and two documents never touch; ``doc`` and ``pos`` locate it; ``line`` is its id and ``chars`` its length.
     """
-    ids = lines.groupBy("line").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("_n")).filter("_n > 1")
-    repeated = scratch.keep(
-        lines.join(ids, "line").select("at", "doc", "pos", F.lit(1).cast("bigint").alias("lines"), "chars", "first"), "depth-0"
-    )
-    prefixes = repeated.select("at", "lines", "chars", "first")
-    pairs = scratch.keep(_grow(prefixes, prefixes), "pairs")
-    found = [prefixes.filter((F.col("at") > F.col("first")) & (F.col("chars") >= min_chars)).select("at")]
-    grown, depth = pairs, 1
-    while True:
-        found.append(grown.filter((F.col("at") > F.col("first")) & (F.col("chars") >= min_chars)).select("at"))
-        short = grown.filter(F.col("chars") < min_chars)
-        if short.isEmpty():
-            break
-        # The suffix behind is known by its longest repeated prefix so far.
-        longest = grown.unionByName(prefixes.join(grown.select("at"), "at", "left_anti"))
-        prefixes = scratch.keep(longest, f"longest-{depth}")
-        grown = scratch.keep(_grow(short, prefixes), f"depth-{depth}")
-        depth += 1
-    hits = found[0]
-    for more in found[1:]:
-        hits = hits.unionByName(more)
-    hits = hits.distinct().withColumn("hit", F.lit(True))
-    linked = pairs.filter(F.col("at") > F.col("first")).select((F.col("at") + 1).alias("at"), F.lit(True).alias("linked"))
-    in_doc = Window.partitionBy("doc").orderBy("pos")
-    marked = (
-        repeated.select("at", "doc", "pos").join(hits, "at", "left").join(linked, "at", "left")
-        .withColumn("run", F.sum(F.when(F.col("linked"), 0).otherwise(1)).over(in_doc))
-    )
-    return marked.groupBy("doc", "run").agg(F.min("pos").alias("begin"), F.max("pos").alias("end"), F.max("hit").alias("hit")).filter("hit").drop("run", "hit")
+    repeated = scratch.keep(_named(lines, ["line"]).select("at", "doc", "pos", "chars", "first"), "repeated")
+    runs = scratch.keep(_shortest_runs(repeated, min_chars), "shortest-runs")
+    later = F.col("at") > F.col("first")
+    copies = repeated.filter(later & (F.col("chars") >= min_chars)).select("doc", F.col("pos").alias("begin"), F.col("pos").alias("end"))
+    longest = runs.agg(F.max("size")).first()[0] or 1
+    prefixes, length = repeated.select("at", "first"), 1
+    while length <= longest:
+        fitting = runs.filter(F.col("size").between(length, 2 * length - 1))
+        known = _named(_pairs(fitting, prefixes, F.col("size") - length), ["size", "left", "right"]).filter(later)
+        copies = copies.unionByName(known.select("doc", "begin", (F.col("begin") + F.col("size") - 1).alias("end")))
+        if 2 * length <= longest:
+            doubled = _named(_pairs(prefixes.select("at"), prefixes, F.lit(length)), ["left", "right"])
+            prefixes = scratch.keep(doubled.select("at", "first"), f"prefixes-{2 * length}")
+        length *= 2
+    in_doc = Window.partitionBy("doc").orderBy("begin", "end")
+    covered = F.max("end").over(in_doc.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.when(F.col("begin") <= F.col("covered") + 1, 0).otherwise(1)
+    merged = copies.withColumn("covered", covered).withColumn("run", F.sum(apart).over(in_doc))
+    return merged.groupBy("doc", "run").agg(F.min("begin").alias("begin"), F.max("end").alias("end")).drop("run")
 
 
 def remove_repeated_lines(docs: DataFrame, text_col: str = "text", min_chars: int = MIN_CHARS) -> DataFrame:
     """All columns of ``docs``, their text without the later copies of repeated runs, and ``n_removed`` lines.
 
-    The first copy in the order of the input stays. Lines are compared exactly. Texts that lose all lines become
+    A line goes when it lies in a run of lines of ``min_chars`` characters or more that also begins earlier in the
+    order of the input, so the first copy stays. Lines are compared exactly. Texts that lose all lines become
     empty. Null texts stay null and empty ones empty, with nothing removed. Repeated rows are later copies too.
     An existing column ``n_removed`` is replaced.
     """
@@ -96,12 +113,15 @@ def remove_repeated_lines(docs: DataFrame, text_col: str = "text", min_chars: in
     )
     runs = repeated_runs(lines.filter(F.col("line").isNotNull()), scratch, min_chars)
     by_doc = runs.groupBy("doc").agg(
-        F.collect_list(F.struct("begin", "end")).alias("runs"), F.sum(F.col("end") - F.col("begin") + 1).alias("removed")
+        F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("runs"), F.sum(F.col("end") - F.col("begin") + 1).alias("removed")
     )
     # The runs grow with the corpus, so they are merged at every size and never broadcast.
-    joined = numbered.join(scratch.keep(by_doc, "runs").hint("merge"), "doc", "left")
-    kept = F.filter(text_lines, lambda line, at: ~F.exists("runs", lambda run: at.between(run["begin"], run["end"])))
-    text = F.when(F.col("runs").isNull(), F.col("row")[text_col]).otherwise(F.array_join(kept, "\n"))
+    joined = numbered.join(scratch.keep(by_doc, "runs").hint("merge"), "doc", "left").withColumn("lines", text_lines)
+    # What stays is the piece before the first run and the piece behind each run, up to the next.
+    ends = F.concat(F.array(F.lit(-1)), F.col("runs.end"))
+    nexts = F.concat(F.col("runs.begin"), F.array(F.size("lines")))
+    pieces = F.zip_with(ends, nexts, lambda end, then: F.slice("lines", end + 2, then - end - 1))
+    text = F.when(F.col("runs").isNull(), F.col("row")[text_col]).otherwise(F.array_join(F.flatten(pieces), "\n"))
     n_removed = F.coalesce("removed", F.lit(0)).cast("bigint").alias("n_removed")
     return joined.select(*from_row(docs.columns, **{text_col: text}), n_removed)
 

@@ -12,7 +12,7 @@ from riskloom.llm import near_duplicates
 from riskloom.llm.chat_perspectives import TURNS_PER_PART, rotate_perspectives
 from riskloom.llm.line_dedup import remove_repeated_lines
 from riskloom.llm.near_duplicates import keep_one_of_each_class, near_duplicate_classes
-from riskloom.llm.source_mixing import mix_sources, plan_mix, sized_documents, times_taken
+from riskloom.llm.source_mixing import mix_sources, plan_mix, sized_documents
 from riskloom.llm.scratch import Scratch
 from riskloom.llm.vector_search import top_k_search
 
@@ -46,25 +46,39 @@ def test_later_copies_of_runs_go_and_the_first_stays(spark):
     assert sorted(len(row["text"]) for row in found if row["doc_id"] == 9)[0] == 0
 
 
-def test_removed_lines_always_stand_earlier(spark):
-    rng = random.Random(3)
-    pool = [f"line {k} " + "word " * rng.randrange(12) for k in range(25)]
-    rows = [(k, "\n".join(rng.choice(pool) for _ in range(rng.randrange(1, 14)))) for k in range(120)]
-    found = {r["doc_id"]: r for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()}
-    earlier: set[str] = set()
-    for doc_id, text in rows:
-        lines, kept = text.split("\n"), found[doc_id]["text"].split("\n") if found[doc_id]["text"] else []
-        assert len(lines) - found[doc_id]["n_removed"] == len(kept) or not found[doc_id]["text"]
-        gone = Counter(lines) - Counter(kept)
-        seen: set[str] = set(earlier)
-        for line in lines:
-            if gone[line] and line in seen:
-                gone[line] -= 1
-            seen.add(line)
-            # A long line that stands earlier is a run by itself.
-        assert not +gone
-        assert not [line for line in kept if len(line) >= 60 and line in earlier]
-        earlier |= set(lines)
+def without_repeats(texts: list[str], min_chars: int) -> list[str]:
+    """The stated rule by brute force: lines in any long enough run that begins earlier as well go."""
+    seen: set[tuple[str, ...]] = set()
+    out = []
+    for text in texts:
+        lines, gone = text.split("\n"), set()
+        for begin in range(len(lines)):
+            runs = [tuple(lines[begin:end]) for end in range(begin + 1, len(lines) + 1)]
+            for run in runs:
+                if run in seen and sum(map(len, run)) >= min_chars:
+                    gone |= set(range(begin, begin + len(run)))
+            seen.update(runs)
+        out.append("\n".join(line for k, line in enumerate(lines) if k not in gone))
+    return out
+
+
+@pytest.mark.parametrize("longest_line", [3, 30, 90])
+def test_line_dedup_equals_brute_force(spark, longest_line):
+    rng = random.Random(longest_line)
+    pool = ["", *("x" * rng.randrange(longest_line) + str(k) for k in range(12))]
+    texts: list[str] = []
+    for _ in range(60):
+        lines = rng.choices(pool, k=rng.randrange(1, 40))
+        if texts:
+            source = rng.choice(texts).split("\n")
+            begin = rng.randrange(len(source))
+            lines[rng.randrange(len(lines)) :] = source[begin : begin + rng.randrange(1, 40)]
+        texts.append("\n".join(lines))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = remove_repeated_lines(docs).orderBy("doc_id").collect()
+    assert [row["text"] for row in found] == without_repeats(texts, 60)
+    kept = [len(row["text"].split("\n")) if row["text"] else 0 for row in found]
+    assert all(len(text.split("\n")) - row["n_removed"] in (n, n + 1) for text, row, n in zip(texts, found, kept, strict=True))
 
 
 def test_line_dedup_of_an_empty_table(spark):
@@ -181,7 +195,6 @@ def test_sources_reach_their_targets(spark):
         assert abs(taken[source] - target) <= 60
     assert max((n for row, n in copies.items() if row[0] != 1), default=0) <= 2
     assert copies == Counter(tuple(row) for row in mix_sources(docs.repartition(5)).collect())
-    assert times_taken is not None
 
 
 def test_mix_of_nothing(spark):
