@@ -23,9 +23,12 @@ class Scratch:
         self.made: set[str] = set()
 
     def keep(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` and return the written table."""
+        """Write ``df`` and return the written table.
+
+        Zstandard streams each page; the default codec holds whole pages outside the heap, and pages of long texts are large.
+        """
         path = f"{self.folder}/{name}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
         self.made.add(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
