@@ -28,7 +28,6 @@ BAD_REASONS = ("empty", "invalid_json", "not_object", "bad_length")
 POSITIONAL_ORDER_12 = tuple(f for f in spec.FEATURES if f != "exercise")
 
 
-
 class _Number(str):
     """A JSON number kept as the text it was written with."""
 
@@ -38,19 +37,24 @@ def _reject_constant(name: str):
 
 
 def _json_text(value) -> str:
-    if isinstance(value, _Number):
-        return str(value)
-    if value is None:
-        return "null"
-    if value is True:
-        return "true"
-    if value is False:
-        return "false"
-    if isinstance(value, str):
-        return json.dumps(value, ensure_ascii=False)
-    if isinstance(value, list):
-        return "[" + ",".join(_json_text(v) for v in value) + "]"
-    return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + _json_text(v) for k, v in value.items()) + "}"
+    """The value as compact JSON text; without recursion, as a body may nest deeper than Python's calls."""
+    pieces, waiting = [], [(value, False)]
+    while waiting:
+        item, is_text = waiting.pop()
+        if is_text or isinstance(item, _Number):
+            pieces.append(str(item))
+        elif isinstance(item, (list, dict)):
+            named = isinstance(item, dict)
+            inside = []
+            for entry in item:
+                inside.append(("," if inside else "", True))
+                if named:
+                    inside.append((json.dumps(entry, ensure_ascii=False) + ":", True))
+                inside.append((item[entry] if named else entry, False))
+            waiting += [("}" if named else "]", True), *reversed(inside), ("{" if named else "[", True)]
+        else:
+            pieces.append(json.dumps(item, ensure_ascii=False))
+    return "".join(pieces)
 
 
 _LONE_SURROGATE = re.compile("[\ud800-\udfff]")
@@ -77,7 +81,10 @@ def value_text(value) -> str | None:
 
 
 def decode_one(body: str | None) -> tuple:
-    """(kind, n_values, 13 texts) for one body; kind is 'named', 'positional' or a quarantine reason."""
+    """(kind, n_values, 13 texts) for one body; kind is 'named', 'positional' or a quarantine reason.
+
+    A body that nests deeper than the JSON parser can follow (about 10,000 levels) counts as invalid.
+    """
     empty = (None,) * len(spec.FEATURES)
     if body is None or not body.strip():
         return ("empty", None) + empty

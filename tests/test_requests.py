@@ -102,3 +102,10 @@ def test_cut_off_unicode_escape_stays_storable(spark):
     df = spark.createDataFrame([(1, body)], "request_id long, body string")
     row = df.select(RQ.decode_body(F.col("body")).alias("d")).first()["d"]
     assert row["menarche"] == "13" and row["age"].startswith("4")
+
+
+def test_nested_values_keep_their_text_at_any_depth():
+    deep = "[" * 4000 + "]" * 4000
+    assert RQ.decode_one(f'{{"age": {deep}}}')[2] == deep
+    written = '{"a":[1.50,null,true,{"b é":"x\\"y","c":[]},{}],"d":false}'
+    assert RQ.decode_one(f'{{"age": {written}}}')[2] == written
