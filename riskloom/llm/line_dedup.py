@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from riskloom.llm.scratch import Scratch, as_row, from_row
 from riskloom.sources.tables import read_table
 
-#: A repeated run is deleted when it has this many characters in all.
-MIN_CHARS = 60
+#: A repeated run is deleted when it has this many characters in all: any text will do, but blank lines alone stay.
+MIN_CHARS = 1
+#: Lines of these characters only are blank; they part paragraphs and count no characters.
+WHITE_SPACE = "\t\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
 def _named(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -67,13 +69,14 @@ def repeated_runs(lines: DataFrame, scratch: Scratch, min_chars: int = MIN_CHARS
     """(doc, begin, end): the lines of each document that belong to later copies, as runs that do not touch.
 
     ``lines`` has one row per line: ``at`` numbers all lines so that the next line of a document has the next
-    number and two documents never touch; ``doc`` and ``pos`` locate it; ``line`` is its id and ``chars`` its length.
+    number and two documents never touch; ``doc`` and ``pos`` locate it; ``line`` is its id and ``chars`` its length,
+    0 for a blank one.
     """
     repeated = scratch.keep(_named(lines, ["line"]).select("at", "doc", "pos", "chars", "first"), "repeated")
     runs = scratch.keep(_shortest_runs(repeated, min_chars), "shortest-runs")
     later = F.col("at") > F.col("first")
     copies = repeated.filter(later & (F.col("chars") >= min_chars)).select("doc", F.col("pos").alias("begin"), F.col("pos").alias("end"))
-    longest = runs.agg(F.max("size")).first()[0] or 1
+    longest = runs.agg(F.max("size")).first()[0] or 0
     prefixes, length = repeated.select("at", "first"), 1
     while length <= longest:
         fitting = runs.filter(F.col("size").between(length, 2 * length - 1))
@@ -94,7 +97,8 @@ def remove_repeated_lines(docs: DataFrame, text_col: str = "text", min_chars: in
     """All columns of ``docs``, their text without the later copies of repeated runs, and ``n_removed`` lines.
 
     A line goes when it lies in a run of lines of ``min_chars`` characters or more that also begins earlier in the
-    order of the input, so the first copy stays. Lines are compared exactly. Texts that lose all lines become
+    order of the input, so the first copy stays. By default that is every line seen before, however short; a blank
+    one goes only together with the text beside it. Lines are compared exactly. Texts that lose all lines become
     empty. Null texts stay null and empty ones empty, with nothing removed. Repeated rows are later copies too.
     An existing column ``n_removed`` is replaced.
     """
@@ -103,11 +107,12 @@ def remove_repeated_lines(docs: DataFrame, text_col: str = "text", min_chars: in
     numbered = scratch.keep(docs.select(as_row(docs), F.monotonically_increasing_id().alias("doc")), "numbered")
     text_lines = F.split(F.col("row")[text_col], "\n")
     # The null behind each document's last line keeps its number free, so that documents never touch.
+    n_chars = F.when(F.ltrim("_line", F.lit(WHITE_SPACE)) == "", 0).otherwise(F.length("_line"))
     split = numbered.select("doc", F.posexplode(F.concat(text_lines, F.array(F.lit(None).cast("string")))).alias("pos", "_line"))
     lines = scratch.keep(
         split.select(
             F.monotonically_increasing_id().alias("at"), "doc", "pos",
-            F.when(F.col("_line").isNotNull(), F.xxhash64("_line")).alias("line"), F.length("_line").cast("bigint").alias("chars"),
+            F.when(F.col("_line").isNotNull(), F.xxhash64("_line")).alias("line"), n_chars.cast("bigint").alias("chars"),
         ),
         "lines",
     )

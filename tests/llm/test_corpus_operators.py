@@ -34,7 +34,7 @@ def test_later_copies_of_runs_go_and_the_first_stays(spark):
         (5, "x one\nalone"), (6, None), (7, ""), (8, "\n\n"), (9, "ha\n" * 200), (9, "ha\n" * 200), (10, f"{long}\nx one\ny two"),
     ]
     docs = spark.createDataFrame([(*row, "clash") for row in rows], "doc_id long, text string, doc string").coalesce(1)
-    found = remove_repeated_lines(docs).collect()
+    found = remove_repeated_lines(docs, min_chars=60).collect()
     assert [row["doc_id"] for row in sorted(found, key=lambda r: r["doc_id"])] == [row[0] for row in rows]
     assert {row["doc"] for row in found} == {"clash"}
     text = {row["doc_id"]: row["text"] for row in found if row["doc_id"] != 9}
@@ -46,6 +46,15 @@ def test_later_copies_of_runs_go_and_the_first_stays(spark):
     assert sorted(len(row["text"]) for row in found if row["doc_id"] == 9)[0] == 0
 
 
+def test_short_lines_that_many_documents_share_go(spark):
+    texts = [f"Text {k}.\n\nAll rights reserved.\n \n版权所有\n\nEnd {k}." for k in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = [row["text"] for row in remove_repeated_lines(docs).orderBy("doc_id").collect()]
+    assert found == [texts[0], *(f"Text {k}.\nEnd {k}." for k in range(1, 40))]
+    apart = spark.createDataFrame([(k, f"a{k}\n\nb{k}\n \r\nc{k}") for k in range(9)], "doc_id long, text string")
+    assert {row["n_removed"] for row in remove_repeated_lines(apart).collect()} == {0}  # blank lines alone stay
+
+
 def without_repeats(texts: list[str], min_chars: int) -> list[str]:
     """The stated rule by brute force: lines in any long enough run that begins earlier as well go."""
     seen: set[tuple[str, ...]] = set()
@@ -55,15 +64,16 @@ def without_repeats(texts: list[str], min_chars: int) -> list[str]:
         for begin in range(len(lines)):
             runs = [tuple(lines[begin:end]) for end in range(begin + 1, len(lines) + 1)]
             for run in runs:
-                if run in seen and sum(map(len, run)) >= min_chars:
+                if run in seen and sum(len(line) for line in run if line.strip()) >= min_chars:
                     gone |= set(range(begin, begin + len(run)))
             seen.update(runs)
         out.append("\n".join(line for k, line in enumerate(lines) if k not in gone))
     return out
 
 
+@pytest.mark.parametrize("min_chars", [60, 1])
 @pytest.mark.parametrize("longest_line", [3, 30, 90])
-def test_line_dedup_equals_brute_force(spark, longest_line):
+def test_line_dedup_equals_brute_force(spark, longest_line, min_chars):
     rng = random.Random(longest_line)
     pool = ["", *("x" * rng.randrange(longest_line) + str(k) for k in range(12))]
     texts: list[str] = []
@@ -75,8 +85,8 @@ def test_line_dedup_equals_brute_force(spark, longest_line):
             lines[rng.randrange(len(lines)) :] = source[begin : begin + rng.randrange(1, 40)]
         texts.append("\n".join(lines))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
-    found = remove_repeated_lines(docs).orderBy("doc_id").collect()
-    assert [row["text"] for row in found] == without_repeats(texts, 60)
+    found = remove_repeated_lines(docs, min_chars=min_chars).orderBy("doc_id").collect()
+    assert [row["text"] for row in found] == without_repeats(texts, min_chars)
     kept = [len(row["text"].split("\n")) if row["text"] else 0 for row in found]
     assert all(len(text.split("\n")) - row["n_removed"] in (n, n + 1) for text, row, n in zip(texts, found, kept, strict=True))
 
