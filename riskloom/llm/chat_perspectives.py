@@ -2,15 +2,20 @@
 
 A dialogue of several speakers becomes one training text for each of them: that speaker's turns are the
 assistant's, the others are named users, and only the assistant's turns count towards the loss. A long dialogue
-is cut into parts of consecutive turns, so that no task holds more than one part at a time.
+is cut into parts of consecutive turns, so that no task holds more than one part at a time. Every speaker gets every
+part, and each part begins with the instructions that open the dialogue.
 """
 
 from __future__ import annotations
 
+from itertools import islice
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.scratch import Scratch
+from riskloom.operators.ordering import sequence
 from riskloom.session import ship_package
 from riskloom.sources.tables import read_table
 
@@ -36,47 +41,67 @@ def render(turns: list[tuple[str | None, str]], speaker: str) -> tuple[str, list
     return "".join(pieces), spans
 
 
+def _parts(turns: DataFrame) -> DataFrame:
+    """Every part of every conversation: its turns, all speakers of the conversation and its opening instructions."""
+    placed = sequence(turns, "number", ["speaker", "text"], ["conversation"], out="position")
+    placed = placed.withColumn("part", F.floor(F.col("position") / TURNS_PER_PART).cast("bigint"))
+    placed = Scratch(turns.sparkSession, "chat-perspectives").keep(placed, "placed")
+    other = ~F.col("speaker").eqNullSafe(INSTRUCTOR)
+    whole = placed.groupBy("conversation").agg(
+        F.collect_set(F.when(other, F.col("speaker"))).alias("speakers"), F.min(F.when(other, F.col("position"))).alias("opened")
+    )
+    instructions = placed.filter(~other).join(whole.select("conversation", "opened"), "conversation").filter("position < opened")
+    opening = instructions.groupBy("conversation").agg(F.sort_array(F.collect_list(F.struct("position", "text"))).alias("opening"))
+    # The speakers meet the numbers of the parts first, so that the parts of a long dialogue stay in separate tasks.
+    seats = placed.select("conversation", "part").distinct().join(whole.drop("opened"), "conversation").join(opening, "conversation", "left")
+    seats = seats.withColumn("opening", F.when(F.col("part") > 0, F.col("opening.text")))
+    said = placed.groupBy("conversation", "part").agg(F.sort_array(F.collect_list(F.struct("number", "speaker", "text"))).alias("turns"))
+    return said.join(seats, ["conversation", "part"]).select("conversation", "part", "turns", "speakers", "opening")
+
+
 def rotate_perspectives(turns: DataFrame, conversation_col: str = "conv_id", turn_col: str = "turn",
                         speaker_col: str = "role", text_col: str = "text") -> DataFrame:
-    """One row for each conversation, part and speaker in it: the text, its loss spans and its number of turns.
-
-    Turns go by their number, ties by speaker and text; a turn that is repeated whole counts once. A null text is
-    an empty turn. A null speaker is an unnamed user and no perspective. A row without a conversation or turn number
-    has no neighbours, so it forms a part of its own (numbered below 0). Marks inside a text are ordinary
-    text: tokenize it without special tokens. Other columns are not read.
+    """One row for each conversation, part and speaker of the conversation: the text, its loss spans and number of turns.
+
+    Turns go by their number, ties by speaker and text; a turn that is repeated whole counts once. Parts after the first
+    begin with the instructions that open the conversation; these take ``n_repeated`` characters and are not in
+    ``n_turns``. Without them, the parts add up to the dialogue. A null text is an empty turn. A null speaker is an
+    unnamed user and no perspective. A row without a conversation or turn number has no neighbours, so it forms a part
+    of its own (numbered below 0). Marks inside a text are ordinary text: tokenize it without special tokens. Other
+    columns are not read.
     """
     spark = turns.sparkSession
     ship_package(spark)
-    number = F.col(turn_col).cast("bigint")
-    alone = -1 - F.pmod(F.xxhash64(number, F.col(speaker_col), F.col(text_col)), F.lit(1 << 40))
-    part = F.when(F.col(conversation_col).isNull() | number.isNull(), alone).otherwise(F.floor(number / TURNS_PER_PART))
-    turn = F.struct(number.alias("number"), F.col(speaker_col).alias("speaker"), F.coalesce(text_col, F.lit("")).alias("text"))
-    parts = (
-        turns.select(F.col(conversation_col).alias("_conversation"), part.cast("bigint").alias("part"), turn.alias("_turn"))
-        .groupBy("_conversation", "part")
-        .agg(F.sort_array(F.collect_set("_turn")).alias("_turns"))
+    number, speaker, text = F.col(turn_col).cast("bigint"), F.col(speaker_col), F.coalesce(text_col, F.lit(""))
+    alone = F.col(conversation_col).isNull() | number.isNull()
+    columns = [F.col(conversation_col).alias("conversation"), number.alias("number"), speaker.alias("speaker"), text.alias("text")]
+    lone_part = -1 - F.pmod(F.xxhash64(number, speaker, F.col(text_col)), F.lit(1 << 40))
+    lone = turns.filter(alone).select(*columns, lone_part.alias("part")).distinct().select(
+        "conversation", "part", F.array(F.struct("number", "speaker", "text")).alias("turns"), F.array("speaker").alias("speakers"),
+        F.lit(None).cast("array<string>").alias("opening"),
     )
+    parts = _parts(turns.filter(~alone).select(*columns).distinct()).unionByName(lone)
+
+    def rows(batch):
+        for k in range(batch.num_rows):
+            row = batch.slice(k, 1).to_pylist()[0]
+            said = [(t["speaker"], t["text"]) for t in row["turns"]]
+            opening = [(INSTRUCTOR, text) for text in (row["opening"] or [])[: max(row["part"], 0) * TURNS_PER_PART]]
+            n_repeated = len(render(opening, "")[0])
+            for speaker in sorted({who for who in row["speakers"] if who} - {INSTRUCTOR}):
+                yield row["conversation"], row["part"], speaker, len(said), n_repeated, *render(opening + said, speaker)
 
     def run(batches):
         for batch in batches:
-            for start in range(0, batch.num_rows, 64):
-                rows = []
-                for row in batch.slice(start, 64).to_pylist():
-                    said = [(t["speaker"], t["text"]) for t in row["_turns"]]
-                    for speaker in sorted({who for who, _ in said if who} - {INSTRUCTOR}):
-                        text, spans = render(said, speaker)
-                        rows.append((row["_conversation"], row["part"], speaker, len(said), text, spans))
-                columns = list(zip(*rows, strict=True)) or [()] * 6
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types(batch), strict=True)], names=names)
-
-    names = ["conversation", "part", "perspective", "n_turns", "text", "loss_spans"]
-    span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-
-    def types(batch):
-        return [batch.schema.field("_conversation").type, pa.int64(), pa.string(), pa.int64(), pa.string(), pa.list_(span)]
+            types = [batch.schema.field("conversation").type, pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.list_(span)]
+            rendered = rows(batch)
+            while some := list(islice(rendered, 64)):
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some, strict=True), types, strict=True)], names=names)
 
+    names = ["conversation", "part", "perspective", "n_turns", "n_repeated", "text", "loss_spans"]
+    span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
     kind = turns.schema[conversation_col].dataType.simpleString()
-    rendered = parts.mapInArrow(run, f"conversation {kind}, part long, perspective string, n_turns long, text string, "
+    rendered = parts.mapInArrow(run, f"conversation {kind}, part long, perspective string, n_turns long, n_repeated long, text string, "
                                      "loss_spans array<struct<start: long, end: long>>")
     return rendered.withColumnRenamed("conversation", conversation_col)
 

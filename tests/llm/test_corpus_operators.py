@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from riskloom.llm import near_duplicates
-from riskloom.llm.chat_perspectives import TURNS_PER_PART, rotate_perspectives
+from riskloom.llm.chat_perspectives import TURNS_PER_PART, render, rotate_perspectives
 from riskloom.llm.line_dedup import remove_repeated_lines
 from riskloom.llm.near_duplicates import keep_one_of_each_class, near_duplicate_classes
 from riskloom.llm.source_mixing import mix_sources, plan_mix, sized_documents
@@ -241,6 +241,20 @@ def test_long_dialogues_come_in_parts_that_hold_every_turn(spark):
     assert rotate_perspectives(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
 
 
+def test_parts_of_a_long_dialogue_add_up_for_every_speaker(spark):
+    said = [("system", "Be kind."), ("system", "Be brief."), ("cat", "Bye"), *(("ab"[k % 2], f"t{k}") for k in range(2 * TURNS_PER_PART))]
+    rows = [(1, 1000 * k, *turn) for k, turn in enumerate(said)]  # turn numbers with gaps
+    found = rotate_perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).orderBy("part").collect()
+    opening = render(said[:2], "")[0]
+    for speaker in ("a", "b", "cat"):
+        parts = [row for row in found if row["perspective"] == speaker]
+        assert [(row["part"], row["n_turns"]) for row in parts] == [(0, TURNS_PER_PART), (1, TURNS_PER_PART), (2, 3)]
+        assert all(row["text"].startswith(opening) for row in parts)
+        assert "".join(row["text"][row["n_repeated"] :] for row in parts) == render(said, speaker)[0]
+        counted = [row["text"][s["start"] : s["end"]] for row in parts for s in row["loss_spans"]]
+        assert counted == [f"{text}<|im_end|>" for who, text in said if who == speaker]
+
+
 # Vector search
 
 
