@@ -31,8 +31,9 @@ BOILERPLATE_NAMES = re.compile(
     r"|login|menu|nav\w*|newsletter|notices?|popup|promo\w*|related|replies|respond|search|share|sidebar|signup|social|sponsor\w*|subscribe|toolbar|warning|widget)(?=$|[\W_])", re.I)
 CONTENT_NAMES = re.compile(r"(?:^|[\W_])(article|body|content|entry|main|post|story|text)(?=$|[\W_])", re.I)
 
+#: A self-closed svg is whole; the other elements without text of their own reach to their end tag.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|textarea|svg|iframe|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg\b(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+(?<=/)>|<(script|style|noscript|template|title|textarea|svg|iframe|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+|[^>]*)>|<[!?][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _TRAIN_MARK = "data-main"

@@ -107,6 +107,11 @@ def test_labelled_pages_are_relabelled_as_marked():
     assert wrong <= 0.03 * total
 
 
+def test_text_behind_a_self_closed_svg_stays():
+    for icon in ('<svg class="i"/>', "<SVG/>", '<svg aria-label="a > b" />', "<svg><path d='M0'/><text>no</text></svg>", '<svg class="i"><svg/>no</svg>'):
+        assert [text for _, text, _ in leaf_blocks(f"<p>One.</p>{icon}<p>Two.</p><svg>no</svg><p>Three.</p>")] == ["One.", "Two.", "Three."]
+
+
 def test_article_text_of_unseen_pages(spark):
     page = (
         '<html><head><title>t</title><script>var a="<p>no</p>";</script></head><body><nav><a href="/">Home</a></nav>'
