@@ -176,9 +176,8 @@ def assess(dec: DataFrame, bundle: TR.Bundle) -> DataFrame:
     """Assessment of decoded requests: probability, band, percent, cuts, advice codes, or an error.
 
     One projection over all requests: a quarantined request passes through
-    the model on filled values and then has every model output set to NULL,
-    so bodies are decoded once and nothing is unioned or joined. Its lifestyle
-    codes are those of an empty record, as for any request without answers.
+    the model on filled values and then has every output set to NULL, advice
+    included, so bodies are decoded once and nothing is unioned or joined.
     """
     cleaned = RQ.cleaned_features(dec, keep=("request_id", "site_id", "kind", "threshold_high", "threshold_medium"))
     cleaned = cleaned.select(*[F.col(c).alias(f"raw_{c}") if c in spec.FEATURES else F.col(c) for c in cleaned.columns])
@@ -194,7 +193,7 @@ def assess(dec: DataFrame, bundle: TR.Bundle) -> DataFrame:
         F.when(ok, SC.percent(F.col("proba"), 2)).alias("risk_percent"),
         F.when(ok, band).alias("risk_category"),
         "threshold_high", "threshold_medium",
-        _lifestyle("raw_").alias("lifestyle"),
+        F.when(ok, _lifestyle("raw_")).alias("lifestyle"),
         F.when(ok, SC.medical_codes(F.col("proba"), F.col("raw_nrelbc"))).alias("medical"),
         error.alias("error"),
     )

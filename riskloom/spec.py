@@ -181,5 +181,7 @@ NOTEBOOK_RENAMES: dict[str, str] = {
 # Its value recode of yes/no words for the binary columns and the label.
 NOTEBOOK_RECODE: dict[str, float] = {"Yes": 1.0, "No": 0.0, "Y": 1.0, "N": 0.0, "yes": 1.0, "no": 0.0}
 NOTEBOOK_RECODED_COLUMNS: tuple[str, ...] = ("menopause", "breastfeeding", "exercise", "alcohol", "tobacco", "cancer")
-# Presence flags: 0 when missing or the column's negative word (lower-cased), else 1.
-NOTEBOOK_PRESENCE_NEGATIVES: dict[str, tuple[str, ...]] = {"allergies": ("no",), "nrelbc": ("none",)}
+# Presence flags: 0 when missing or one of the column's negative words (lower-cased), else 1.
+NOTEBOOK_PRESENCE_NEGATIVES: dict[str, tuple[str, ...]] = {
+    "allergies": ("no", "0", "0.0", "false"), "nrelbc": ("none", "no", "0", "0.0", "false"),
+}

@@ -107,8 +107,8 @@ def test_model_bundle_scores_and_round_trips(spark, tables):
                         "medium" if r["proba"] >= r["threshold_medium"] else "low")
             assert r["risk_category"] == expected and r["pred"] == (0 if expected == "low" else 1)
         else:
-            assert r["proba"] is None and r["risk_category"] is None and r["medical"] is None
-            assert list(r["lifestyle"]) == ["exercise"]
+            given = ("proba", "pred", "risk_percent", "risk_category", "lifestyle", "medical")
+            assert [r[name] for name in given] == [None] * 6
 
 
 def test_scoring_stream_equals_batch(spark, tables):
