@@ -275,8 +275,8 @@ def _nodes(tree: Tree, edges: list[list[float]]) -> list[tuple]:
 class Grown:
     """Models that were grown together, as tables.
 
-    ``trees`` has the trees of each fit; ``scores`` each row's score by each fit, half of its log-odds; ``losses`` the log
-    loss after each tree, on the rows that the fit learned from and on the others.
+    ``trees`` has the trees of each fit; ``scores`` each row's score by each fit, half of its log-odds, and whether the fit
+    learned from it; ``losses`` the log loss after each tree, on the rows that the fit learned from and on the others.
     """
 
     fits: list[Fit]
@@ -353,7 +353,8 @@ def grow_together(rows: DataFrame, views: list[tuple[list[Column], Column]], fit
 
     def scores(block: Block) -> Iterator[pd.DataFrame]:
         for number, score in block.scores.items():
-            yield pd.DataFrame({"fit": number, "row_id": block.ids, "y": (block.signs > 0).astype(int), "score": score})
+            learned = block.weights[block.fits[number].view] > 0
+            yield pd.DataFrame({"fit": number, "row_id": block.ids, "y": (block.signs > 0).astype(int), "score": score, "learned": learned})
 
     def losses(block: Block) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame([(*key, *sums) for key, sums in block.losses.items()], columns=["fit", "tree", "n_fit", "fit_loss", "n_other", "other_loss"])
@@ -364,5 +365,5 @@ def grow_together(rows: DataFrame, views: list[tuple[list[Column], Column]], fit
     )
     return Grown(
         fits, cuts, spark.createDataFrame(grown, tree_schema) if grown else table(trees, tree_schema),
-        table(scores, "fit int, row_id long, y int, score double"), summed,
+        table(scores, "fit int, row_id long, y int, score double, learned boolean"), summed,
     )

@@ -263,3 +263,13 @@ def roc_auc_by(df: DataFrame, group: str) -> DataFrame:
                  F.col("_area") / (F.col("positives") * F.col("negatives")))
     return per_group.select(group, F.col("positives").cast("bigint"), F.col("negatives").cast("bigint"),
                             auc.cast("double").alias("roc_auc"))
+
+
+def average_precision_by(df: DataFrame, group: str) -> DataFrame:
+    """(group, average_precision) per group, as ``average_precision``; NULL without a positive row."""
+    groups = df.groupBy(group, "s").agg(
+        F.count_if(F.col("y") == 1).alias("pos"), F.count_if(F.col("y") == 0).alias("neg")
+    )
+    steps = sequence(groups, key="s", partition_by=[group], descending=True, running={"tp": "pos", "fp": "neg"})
+    gained = F.sum(F.col("pos") * F.col("tp") / (F.col("tp") + F.col("fp")))
+    return steps.groupBy(group).agg(F.try_divide(gained, F.max("tp")).alias("average_precision"))

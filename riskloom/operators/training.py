@@ -1,10 +1,9 @@
 """Class-weighted boosted trees on the preprocessed features, and the saved model bundle.
 
-The model is MLlib's ``GBTClassifier`` (distributed tree building), fed by a
-``VectorAssembler`` over the 13 transformed features. MLlib trees cannot
-route missing values, so nrelbc, which is never imputed, enters as its value
-(or -1 when missing) plus a 0/1 missing flag. Positive rows carry the
-imbalance weight through ``weightCol``.
+The model is an MLlib ``GBTClassificationModel`` over the 13 transformed
+features, grown by ``riskloom.operators.boosting``. Its trees cannot route
+missing values, so nrelbc, which is never imputed, enters as its value (or -1
+when missing) plus a 0/1 missing flag. Positive rows carry the imbalance weight.
 
 A bundle is the fitted model, the fitted preprocessing state, the feature
 order and the decision threshold, written under one folder on the shared
@@ -16,10 +15,10 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import spec
@@ -36,8 +35,18 @@ def class_weight(negatives: int, positives: int) -> float:
     return max(1.0, negatives / max(1, positives))
 
 
-def with_weight(df: DataFrame, weight: float, label: str = spec.LABEL_COLUMN) -> DataFrame:
-    return df.withColumn("weight", F.when(F.col(label) == 1, F.lit(float(weight))).otherwise(F.lit(1.0)))
+def row_weight(weight: float, label: str = spec.LABEL_COLUMN) -> Column:
+    """The weight of a row by its class."""
+    return F.when(F.col(label) == 1, F.lit(float(weight))).otherwise(F.lit(1.0))
+
+
+def input_columns(state: PreprocessingState) -> list[Column]:
+    """The model's inputs in vector order, as expressions over the raw features."""
+    named = dict(zip(spec.FEATURES, state.columns(), strict=True))
+    for f in spec.PASSTHROUGH_FEATURES:
+        value = named.pop(f)
+        named |= {f"{f}_value": F.coalesce(value, F.lit(MISSING_SENTINEL)), f"{f}_missing": value.isNull().cast("double")}
+    return [named[name] for name in VECTOR_INPUTS]
 
 
 def assemble(transformed: DataFrame) -> DataFrame:
@@ -50,28 +59,6 @@ def assemble(transformed: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(VECTOR_INPUTS), outputCol="features").transform(frame)
 
 
-def subset_strategy(colsample: float) -> str:
-    return "all" if colsample >= 1.0 else repr(float(colsample))
-
-
-def classifier(params: dict, seed: int = spec.SEED) -> GBTClassifier:
-    """MLlib boosted trees with settings named as in the tuning grid."""
-    return GBTClassifier(
-        featuresCol="features",
-        labelCol=spec.LABEL_COLUMN,
-        weightCol="weight",
-        lossType="logistic",
-        maxIter=int(params["n_estimators"]),
-        maxDepth=int(params["max_depth"]),
-        stepSize=float(params["learning_rate"]),
-        subsamplingRate=float(params["subsample"]),
-        featureSubsetStrategy=subset_strategy(float(params["colsample"])),
-        minInstancesPerNode=max(1, int(round(float(params["min_child_weight"])))),
-        minInfoGain=float(params["gamma"]),
-        seed=seed,
-    )
-
-
 def probability() -> F.Column:
     """Class-1 probability from MLlib's probability vector."""
     return vector_to_array(F.col("probability")).getItem(1)

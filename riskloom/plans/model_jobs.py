@@ -9,12 +9,11 @@ from __future__ import annotations
 
 import hashlib
 import json
-import math
 import random
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from riskloom import spec
 from riskloom.operators import evaluation as EV
@@ -22,12 +21,12 @@ from riskloom.operators import features as FT
 from riskloom.operators import requests as RQ
 from riskloom.operators import scoring as SC
 from riskloom.operators import training as TR
+from riskloom.operators.boosting import Fit, grow_together
 from riskloom.plans.layers import COHORT_TABLES, REQUEST_TABLES, Layers
 from riskloom.plans.request_jobs import RequestLayers, _lifestyle, with_thresholds
 from riskloom.session import checkpoint_root, finished_runs, input_key, materialize, model_workspace, path_exists, publish
 
 KEEP = ("row_id", spec.LABEL_COLUMN)
-ROWS_PER_PARTITION = 20_000
 METRICS_SCHEMA = (
     "accuracy double, precision double, recall double, f1 double, roc_auc double, "
     "optimal_threshold double, n_train bigint, n_test bigint"
@@ -38,25 +37,31 @@ def _params_key(params: dict) -> str:
     return hashlib.sha1(json.dumps(params, sort_keys=True).encode()).hexdigest()[:10]
 
 
-def fit_model(train_rows: DataFrame, params: dict) -> tuple:
-    """Fit preprocessing and weighted boosted trees on ``train_rows``; returns (model, state)."""
-    state = FT.fit_preprocessing(train_rows)
-    counts = train_rows.agg(
+def fold_view(rows: DataFrame, fitted: Column | None = None) -> tuple[FT.PreprocessingState, tuple[list[Column], Column]]:
+    """Preprocessing fitted on the rows where ``fitted`` holds (all when omitted), and how a fit on them sees the rows."""
+    chosen = rows if fitted is None else rows.where(fitted)
+    state = FT.fit_preprocessing(chosen)
+    counts = chosen.agg(
         F.count_if(F.col(spec.LABEL_COLUMN) == 0).alias("neg"), F.count_if(F.col(spec.LABEL_COLUMN) == 1).alias("pos")
     ).first()
-    weight = TR.class_weight(int(counts["neg"]), int(counts["pos"]))
-    vectors = TR.assemble(state.transform(train_rows, keep=KEEP))
-    # Row sampling depends on how rows are dealt out, so the layout depends on the rows alone.
-    parts = math.ceil((counts["neg"] + counts["pos"]) / ROWS_PER_PARTITION) or 1
-    vectors = TR.with_weight(vectors, weight).select(*KEEP, "features", "weight")
-    vectors = vectors.repartition(parts, "row_id").sortWithinPartitions("row_id")
-    checkpoint_root(train_rows.sparkSession)  # boosting cuts its lineage there
-    vectors.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = TR.classifier(params).fit(vectors)
-    finally:
-        vectors.unpersist()
-    return model, state
+    weight = TR.row_weight(TR.class_weight(int(counts["neg"]), int(counts["pos"])))
+    return state, (TR.input_columns(state), weight if fitted is None else F.when(fitted, weight).otherwise(0.0))
+
+
+def fit_settings(params: dict, view: int = 0) -> Fit:
+    return Fit(view, tuple(sorted(params.items())))
+
+
+def growing_folder(spark: SparkSession) -> str:
+    """A new folder for what a fit writes on its way."""
+    return f"{checkpoint_root(spark).rstrip('/')}/boosting-{uuid.uuid4().hex}"
+
+
+def fit_model(train_rows: DataFrame, params: dict) -> tuple:
+    """Fit preprocessing and weighted boosted trees on ``train_rows``; returns (model, state)."""
+    state, view = fold_view(train_rows)
+    folder = growing_folder(train_rows.sparkSession)
+    return grow_together(train_rows, [view], [fit_settings(params)], folder).save(0, f"{folder}/model"), state
 
 
 def evaluate_holdout(scored: DataFrame) -> dict:
@@ -128,8 +133,6 @@ class ModelRun:
         report.coalesce(1).write.parquet(f"{target}/classification_report")
 
     def ensure(self) -> "ModelRun":
-        import uuid
-
         if not path_exists(self.spark, f"{self.run_path}/metrics/_SUCCESS"):
             staging = f"{self.base}/staging-{uuid.uuid4().hex[:8]}"
             self._train_and_save(staging)
@@ -270,38 +273,30 @@ def export_tree_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _fold_scores(layers: Layers, params: dict) -> DataFrame:
-    """Per fold: rows fitted and scored, and the average precision of the held-out fold.
+def search_folds(train: DataFrame, candidates: list[dict]) -> DataFrame:
+    """(candidate, fold, n_fit, n_valid, average_precision) of every setting on every fold.
 
-    Preprocessing and the model are fitted on the other folds only; the three
-    fits are submitted concurrently, each on its own cached training vectors.
+    Preprocessing is fitted on the other folds only. All candidates and folds
+    grow together, and each fold's held-out rows are scored on the way.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
-    spark = layers.spark
-    data = layers.labelled_with_split().where(F.col("split") == "train")
-
-    def one_fold(k: int) -> tuple:
-        fit_rows = data.where(F.col("fold") != k)
-        valid_rows = data.where(F.col("fold") == k)
-        model, state = fit_model(fit_rows, params)
-        scored = TR.score(model, state, valid_rows, KEEP).select(
-            F.col(spec.LABEL_COLUMN).alias("y"), F.col("proba").alias("s")
-        ).persist(StorageLevel.MEMORY_AND_DISK)  # the trees run once, however often the scores are read
-        ap = EV.average_precision(scored).first()["average_precision"]
-        scored.unpersist()
-        return (k, fit_rows.count(), valid_rows.count(), ap)
-
-    with ThreadPoolExecutor(max_workers=spec.N_FOLDS) as pool:
-        rows = list(pool.map(one_fold, range(spec.N_FOLDS)))
-    return spark.createDataFrame(rows, "fold int, n_fit bigint, n_valid bigint, average_precision double")
+    views = [fold_view(train, F.col("fold") != k)[1] for k in range(spec.N_FOLDS)]
+    fits = [fit_settings(params, k) for params in candidates for k in range(spec.N_FOLDS)]
+    scores = grow_together(train, views, fits, growing_folder(train.sparkSession)).scores
+    counts = scores.groupBy("fit").agg(F.count_if("learned").alias("n_fit"), F.count_if(~F.col("learned")).alias("n_valid"))
+    probability = 1 / (1 + F.exp(-2 * F.col("score")))
+    held_out = scores.where(~F.col("learned")).select("fit", "y", probability.alias("s"))
+    return counts.join(EV.average_precision_by(held_out, "fit"), "fit", "left").select(
+        F.floor(F.col("fit") / spec.N_FOLDS).cast("int").alias("candidate"), (F.col("fit") % spec.N_FOLDS).alias("fold"),
+        "n_fit", "n_valid", "average_precision",
+    )
 
 
 def cross_validate_fixed_params(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three-fold stratified cross-validation of the default settings, average precision per fold."""
     layers = Layers(spark, tables_dir)
     path = layers.path(f"cross_validation-{_params_key(spec.DEFAULT_MODEL_PARAMS)}")
-    return materialize(spark, path, lambda: _fold_scores(layers, spec.DEFAULT_MODEL_PARAMS))
+    train = layers.labelled_with_split().where(F.col("split") == "train")
+    return materialize(spark, path, lambda: search_folds(train, [spec.DEFAULT_MODEL_PARAMS]).drop("candidate"))
 
 
 def draw_candidates(n: int = spec.TUNING_CANDIDATES, seed: int = spec.SEED) -> list[dict]:
@@ -329,72 +324,32 @@ TUNING_SCHEMA = (
 )
 
 
-def _search(spark: SparkSession, tables_dir: str, parallelism: int | None, candidates: list[dict]) -> DataFrame:
-    from concurrent.futures import ThreadPoolExecutor
-
-    layers = Layers(spark, tables_dir)
-    train = layers.labelled_with_split().where(F.col("split") == "train")
-    folds = []
-    for k in range(spec.N_FOLDS):
-        fit_rows, valid_rows = train.where(F.col("fold") != k), train.where(F.col("fold") == k)
-        state = FT.fit_preprocessing(fit_rows)
-        counts = fit_rows.agg(F.count_if(F.col(spec.LABEL_COLUMN) == 0).alias("neg"),
-                              F.count_if(F.col(spec.LABEL_COLUMN) == 1).alias("pos")).first()
-        weight = TR.class_weight(int(counts["neg"]), int(counts["pos"]))
-        vectors = TR.with_weight(TR.assemble(state.transform(fit_rows, keep=KEEP)), weight)
-        vectors = vectors.select(*KEEP, "features", "weight").persist(StorageLevel.MEMORY_AND_DISK)
-        valid = TR.assemble(state.transform(valid_rows, keep=KEEP)).persist(StorageLevel.MEMORY_AND_DISK)
-        folds.append((vectors, valid))
-
-    def fold_score(task: tuple[int, int]) -> tuple[int, int, float]:
-        c, k = task
-        vectors, valid = folds[k]
-        model = TR.classifier(candidates[c]).fit(vectors)
-        scored = model.transform(valid).select(F.col(spec.LABEL_COLUMN).alias("y"), TR.probability().alias("s"))
-        scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
-        ap = EV.average_precision(scored).first()["average_precision"]
-        scored.unpersist()
-        return c, k, ap
-
-    tasks = [(c, k) for c in range(len(candidates)) for k in range(spec.N_FOLDS)]
-    workers = parallelism or spark.sparkContext.defaultParallelism
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
-            results = list(pool.map(fold_score, tasks))
-    finally:
-        for vectors, valid in folds:
-            vectors.unpersist()
-            valid.unpersist()
-    per_candidate: dict[int, list[float]] = {}
-    for c, _, ap in results:
-        per_candidate.setdefault(c, []).append(0.0 if ap is None else ap)
-    means = {c: sum(v) / len(v) for c, v in per_candidate.items()}
+def _search(spark: SparkSession, tables_dir: str, candidates: list[dict]) -> DataFrame:
+    train = Layers(spark, tables_dir).labelled_with_split().where(F.col("split") == "train")
+    precision = F.avg(F.coalesce("average_precision", F.lit(0.0)))
+    found = search_folds(train, candidates).groupBy("candidate").agg(precision.alias("mean")).collect()  # a row for each candidate
+    means = {row["candidate"]: row["mean"] for row in found}
     order = sorted(means, key=lambda c: (-means[c], c))
-    ranks = {c: i + 1 for i, c in enumerate(order)}
-    rows = []
-    for c, p in enumerate(candidates):
-        rows.append((c, int(p["n_estimators"]), int(p["max_depth"]), float(p["learning_rate"]), float(p["subsample"]),
-                     float(p["colsample"]), float(p["min_child_weight"]), float(p["gamma"]), means[c], ranks[c]))
-    best = ModelRun(spark, tables_dir, candidates[order[0]])
-    best.train()
+    rows = [
+        (c, int(p["n_estimators"]), int(p["max_depth"]), float(p["learning_rate"]), float(p["subsample"]),
+         float(p["colsample"]), float(p["min_child_weight"]), float(p["gamma"]), means[c], order.index(c) + 1)
+        for c, p in enumerate(candidates)
+    ]
+    ModelRun(spark, tables_dir, candidates[order[0]]).train()
     return spark.createDataFrame(rows, TUNING_SCHEMA)
 
 
-def tune_risk_model(spark: SparkSession, tables_dir: str, parallelism: int | None = None,
-                    candidates: list[dict] | None = None) -> DataFrame:
+def tune_risk_model(spark: SparkSession, tables_dir: str, candidates: list[dict] | None = None) -> DataFrame:
     """Randomised search of 20 grid settings by 3-fold stratified CV on average precision; best refitted.
 
-    ``candidates`` replaces the settings drawn from the grid.
-
-    Preprocessing is fitted inside each fold's training part, once per fold;
-    the 60 (candidate, fold) fits are submitted concurrently so the cluster
-    runs several tree builds at a time. The best settings are refitted on all
-    training rows and saved as a bundle.
+    ``candidates`` replaces the settings drawn from the grid. All of them grow
+    together on all folds. The best settings are refitted on all training rows
+    and saved as a bundle.
     """
     candidates = candidates or draw_candidates()
     key = hashlib.sha1(json.dumps(candidates, sort_keys=True).encode()).hexdigest()[:10]
     path = Layers(spark, tables_dir).path(f"tuning-{key}")
-    return materialize(spark, path, lambda: _search(spark, tables_dir, parallelism, candidates))
+    return materialize(spark, path, lambda: _search(spark, tables_dir, candidates))
 
 
 def model_classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
