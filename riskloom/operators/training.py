@@ -40,9 +40,15 @@ def row_weight(weight: float, label: str = spec.LABEL_COLUMN) -> Column:
     return F.when(F.col(label) == 1, F.lit(float(weight))).otherwise(F.lit(1.0))
 
 
-def input_columns(state: PreprocessingState) -> list[Column]:
+#: The feature that each input belongs to.
+INPUT_FEATURES = tuple(f for f in spec.FEATURES if f not in spec.PASSTHROUGH_FEATURES) + tuple(
+    f for f in spec.PASSTHROUGH_FEATURES for _ in range(2)
+)
+
+
+def input_columns(state: PreprocessingState, source_prefix: str = "") -> list[Column]:
     """The model's inputs in vector order, as expressions over the raw features."""
-    named = dict(zip(spec.FEATURES, state.columns(), strict=True))
+    named = dict(zip(spec.FEATURES, state.columns(source_prefix), strict=True))
     for f in spec.PASSTHROUGH_FEATURES:
         value = named.pop(f)
         named |= {f"{f}_value": F.coalesce(value, F.lit(MISSING_SENTINEL)), f"{f}_missing": value.isNull().cast("double")}

@@ -22,6 +22,7 @@ from riskloom.operators import requests as RQ
 from riskloom.operators import scoring as SC
 from riskloom.operators import training as TR
 from riskloom.operators.boosting import Fit, grow_together
+from riskloom.operators.explanation import contributions
 from riskloom.plans.layers import COHORT_TABLES, REQUEST_TABLES, Layers
 from riskloom.plans.request_jobs import RequestLayers, _lifestyle, with_thresholds
 from riskloom.session import checkpoint_root, finished_runs, input_key, materialize, model_workspace, path_exists, publish
@@ -214,6 +215,28 @@ def score_requests_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(spark, path, lambda: scored_requests(spark, tables_dir, bundle))
 
 
+def explain_request_scores(spark: SparkSession, tables_dir: str, params: dict | None = None) -> DataFrame:
+    """How much each feature raised or lowered the log-odds of every request that has a score.
+
+    ``base`` and the contributions add up to ``log_odds``. Written keyed by request_id.
+    """
+    run = ModelRun(spark, tables_dir, params)
+    bundle = run.bundle()
+
+    def build() -> DataFrame:
+        answered = RQ.accepted(RequestLayers(spark, tables_dir).decoded)
+        cleaned = RQ.cleaned_features(answered).select("request_id", *[F.col(f).alias(f"raw_{f}") for f in spec.FEATURES])
+        scored = TR.score(bundle.model, bundle.state, cleaned, keep=cleaned.columns, source_prefix="raw_")
+        rows = scored.select("request_id", F.log(F.col("proba") / (1 - F.col("proba"))).alias("log_odds"),
+                             F.array(*TR.input_columns(bundle.state, "raw_")).alias("inputs"))
+        saved = spark.read.parquet(f"{run.bundle_path}/model/data").groupBy("treeID").agg(F.collect_list("nodeData").alias("nodes"))
+        weights = spark.read.parquet(f"{run.bundle_path}/model/treesMetadata").select(F.col("_1").alias("treeID"), F.col("_3").alias("weight"))
+        feature_of = [spec.FEATURES.index(f) for f in TR.INPUT_FEATURES]
+        return contributions(rows, saved.join(weights, "treeID"), feature_of, spec.FEATURES, keep=("request_id", "log_odds"))
+
+    return materialize(spark, run.result_path("request_explanations", REQUEST_TABLES), build)
+
+
 def site_risk_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sending site, the share of each risk band (NULL for requests with an error)."""
     from pyspark.sql import Window
