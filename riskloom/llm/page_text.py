@@ -21,9 +21,20 @@ from pyspark.sql import functions as F
 from riskloom.session import ship_package
 from riskloom.sources.tables import read_table
 
-#: Tags that stand inside a line of text; all others begin and end a block.
-INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Tags that begin and end a block; all others, unknown ones included, stand inside a line of text.
+BLOCKS = frozenset(
+    "address article aside blockquote body button caption center dd details dialog dir div dl dt fieldset figcaption figure footer form frameset "
+    "h1 h2 h3 h4 h5 h6 head header hgroup hr html input label legend li main menu nav ol optgroup option p pre search section summary table tbody "
+    "td tfoot th thead tr ul".split())
+VOID = frozenset(("hr", "input"))
+#: Tags whose end tag may be missing: which open ones they end, and the tags that such an end does not reach beyond.
+ENDED_BY = {
+    **dict.fromkeys(["li"], ({"li"}, {"ul", "ol", "menu", "dir"})), **dict.fromkeys(["dt", "dd"], ({"dt", "dd"}, {"dl"})),
+    **dict.fromkeys(["td", "th"], ({"td", "th"}, {"tr", "table"})), "tr": ({"tr"}, {"table"}),
+    **dict.fromkeys(["thead", "tbody", "tfoot"], ({"thead", "tbody", "tfoot"}, {"table"})), "option": ({"option"}, {"optgroup", "form"}),
+}
+#: Deeper elements stand beside each other instead of inside, as in browsers.
+DEEPEST = 512
 LANDMARKS = ("article", "main", "nav", "header", "footer", "aside", "form")
 PARTS = ("p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "table", "blockquote", "pre", "figure", "button", "label", "div", "section")
 BOILERPLATE_NAMES = re.compile(
@@ -33,7 +44,7 @@ CONTENT_NAMES = re.compile(r"(?:^|[\W_])(article|body|content|entry|main|post|st
 
 #: A self-closed svg is whole; the other elements without text of their own reach to their end tag.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<svg\b(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+(?<=/)>|<(script|style|noscript|template|title|textarea|svg|iframe|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"<!---?>|<!--.*?(?:--!?>|\Z)|<svg(?=[\s/])(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+(?<=/)>|<(script|style|noscript|template|title|textarea|svg|iframe|select)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+|[^>]*)>|<[!?][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _TRAIN_MARK = "data-main"
@@ -47,6 +58,8 @@ def leaf_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
     """
     blocks: list[tuple[tuple[str, ...], str, int]] = []
     stack: list[str] = []
+    tags: list[str] = []
+    shared: dict[tuple[str, ...], tuple[str, ...]] = {}
     pieces: list[str] = []
     linked = links = at = 0
 
@@ -55,7 +68,8 @@ def leaf_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
         if pieces:
             text = " ".join(unescape("".join(pieces)).split())
             if text:
-                blocks.append((tuple(stack), text, linked))
+                ancestors = tuple(stack)
+                blocks.append((shared.setdefault(ancestors, ancestors), text, linked))
             pieces.clear()
         linked = 0
 
@@ -68,7 +82,7 @@ def leaf_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
         if tag is None:
             continue
         tag = tag.lower()
-        if tag in INLINE:
+        if tag not in BLOCKS:
             if tag == "br":
                 pieces.append(" ")
             elif tag == "a":
@@ -76,17 +90,28 @@ def leaf_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
             continue
         flush()
         links = 0
-        tags = [entry.rstrip("+-!") for entry in stack]
         if token[2]:
             if tag in tags:
-                del stack[len(tags) - 1 - tags[::-1].index(tag) :]
+                begin = len(tags) - 1 - tags[::-1].index(tag)
+                del stack[begin:], tags[begin:]
             continue
+        begin = len(tags)
         if tags and tags[-1] == "p":  # a block ends the paragraph before it
-            stack.pop()
+            begin -= 1
+        ended, barriers = ENDED_BY.get(tag, ((), ()))
+        for k in range(begin - 1, -1, -1) if ended else ():
+            if tags[k] in barriers:
+                break
+            if tags[k] in ended:
+                begin = k
+                break
+        begin = min(begin, DEEPEST - 1)
+        del stack[begin:], tags[begin:]
         if tag not in VOID:
             names = " ".join(_NAMES.findall(token[4])) if token[4] else ""
             hint = "-" if BOILERPLATE_NAMES.search(names) else "+" if CONTENT_NAMES.search(names) else ""
             stack.append(tag + hint + "!" * (_TRAIN_MARK in token[4]))
+            tags.append(tag)
     if at < len(html):
         pieces.append(html[at:])
     flush()
