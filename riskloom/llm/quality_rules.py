@@ -1,7 +1,7 @@
 """Quality rules: how far a document's characters and common words lie from its language's.
 
 Each document gets two histograms: character classes, and a language's most common words (all others in one
-bin). The mean histogram of a language's documents is its reference. The Jensen-Shannon distance (base 2, so 0
+bin). The mean histogram of a language's documents is its reference, if they are many. The Jensen-Shannon distance (base 2, so 0
 to 1) to the reference tells prose from symbol noise, shouting, tables and word lists. Documents too short for
 a histogram to mean anything are not judged.
 
@@ -36,6 +36,8 @@ MAX_REPEATED_PERCENT = 20
 #: A histogram of fewer characters or words than this is not compared.
 MIN_CHARS_COMPARED = 200
 MIN_WORDS_COMPARED = 100
+#: Fewer documents make no reference: a few bad ones could be it.
+MIN_DOCS_COMPARED = 25
 MAX_CHAR_DISTANCE = 0.32
 MAX_WORD_DISTANCE = 0.28
 
@@ -165,14 +167,15 @@ def _compare(references: dict[str, tuple[np.ndarray, np.ndarray]]):
 
 
 def _references(counted: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """Mean histograms of each language's documents that are long enough: one small row per language and bin."""
+    """Mean histograms of the documents that are long enough, for languages with many of them: a small row for each bin."""
     found: dict[str, list[np.ndarray]] = {}
     for k, column in enumerate(("_classes", "_usage")):
         total = F.aggregate(column, F.lit(0), lambda a, x: a + x)
         rows = (
             counted.filter(F.col("_lang").isNotNull() & (F.col("n_words") >= MIN_WORDS_COMPARED))
             .select("_lang", total.alias("_total"), F.posexplode(column).alias("_bin", "_count"))
-            .groupBy("_lang", "_bin").agg(F.avg(F.col("_count") / F.col("_total")).alias("_share")).collect()
+            .groupBy("_lang", "_bin").agg(F.avg(F.col("_count") / F.col("_total")).alias("_share"), F.count(F.lit(1)).alias("_docs"))
+            .filter(F.col("_docs") >= MIN_DOCS_COMPARED).collect()
         )
         for row in sorted(rows, key=lambda r: r["_bin"]):
             found.setdefault(row["_lang"], [[], []])[k].append(row["_share"])
@@ -184,8 +187,8 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     ``base_failed`` holds for texts of under ``MIN_WORDS`` words or with over ``MAX_REPEATED_PERCENT`` percent of
     their words in repeated windows; ``kept`` is false for those and for documents too far from their language.
-    A null or empty text has no words and so fails. A null language, or one without long documents, is compared
-    with the nearest reference. Repeated rows are judged alike, each on its own. Other columns are not returned.
+    A null or empty text has no words and so fails. A null language, or one with few long documents, is compared
+    with the nearest reference of another; without any, only the base rules apply. Repeated rows are judged alike, each on its own. Other columns are not returned.
     """
     spark = docs.sparkSession
     ship_package(spark)

@@ -27,14 +27,14 @@ def words(rng: random.Random, n: int) -> list[str]:
 
 
 def test_later_copies_of_runs_go_and_the_first_stays(spark):
-    long = "a line that is long enough to count as a repeated run by itself, surely"
-    short = ["x one", "y two", "z three", "q four", "v five", "u six", "t seven", "s eight", "r nine", "p ten and on"]
+    long = "a line that is long enough to count as a repeated run by itself"
+    short = ["x one", "y two", "z three", "q four"]
     rows = [
         (1, f"start\n{long}\nend"), (2, f"other\n{long}\nlast"), (3, "\n".join(short)), (4, "new\n" + "\n".join(short) + "\nold"),
         (5, "x one\nalone"), (6, None), (7, ""), (8, "\n\n"), (9, "ha\n" * 200), (9, "ha\n" * 200), (10, f"{long}\nx one\ny two"),
     ]
     docs = spark.createDataFrame([(*row, "clash") for row in rows], "doc_id long, text string, doc string").coalesce(1)
-    found = remove_repeated_lines(docs, min_chars=60).collect()
+    found = remove_repeated_lines(docs).collect()
     assert [row["doc_id"] for row in sorted(found, key=lambda r: r["doc_id"])] == [row[0] for row in rows]
     assert {row["doc"] for row in found} == {"clash"}
     text = {row["doc_id"]: row["text"] for row in found if row["doc_id"] != 9}
@@ -42,20 +42,23 @@ def test_later_copies_of_runs_go_and_the_first_stays(spark):
     assert text[2] == "other\nlast" and text[4] == "new\nold"
     assert text[5] == "x one\nalone"  # too short to be a run
     assert text[6] is None and text[7] == "" and text[8] == "\n\n"
-    assert text[10] == "x one\ny two"
+    assert text[10] == "x one\ny two"  # four words in a row
     assert sorted(len(row["text"]) for row in found if row["doc_id"] == 9)[0] == 0
 
 
-def test_short_lines_that_many_documents_share_go(spark):
-    texts = [f"Text {k}.\n\nAll rights reserved.\n \n版权所有\n\nEnd {k}." for k in range(40)]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+def test_shared_lines_go_and_short_ones_stay(spark):
+    texts = [f"def f{k}():\n    if x:\n        return 1\n    else:\n\nAll rights reserved by the authors.\n版权所有翻印必究\nEnd {k}." for k in range(40)]
+    own = [f"def f{k}():\n    if x{k}:\n        return 1\n    y{k}\n    else:" for k in range(9)]
+    docs = spark.createDataFrame(list(enumerate([*texts, *own])), "doc_id long, text string").coalesce(1)
     found = [row["text"] for row in remove_repeated_lines(docs).orderBy("doc_id").collect()]
-    assert found == [texts[0], *(f"Text {k}.\nEnd {k}." for k in range(1, 40))]
-    apart = spark.createDataFrame([(k, f"a{k}\n\nb{k}\n \r\nc{k}") for k in range(9)], "doc_id long, text string")
-    assert {row["n_removed"] for row in remove_repeated_lines(apart).collect()} == {0}  # blank lines alone stay
+    assert found == [texts[0], *(f"def f{k}():\nEnd {k}." for k in range(1, 40)), *own]
 
 
-def without_repeats(texts: list[str], min_chars: int) -> list[str]:
+def count_words(line: str) -> int:
+    return len(line.split())
+
+
+def without_repeats(texts: list[str], min_words: int) -> list[str]:
     """The stated rule by brute force: lines in any long enough run that begins earlier as well go."""
     seen: set[tuple[str, ...]] = set()
     out = []
@@ -64,29 +67,30 @@ def without_repeats(texts: list[str], min_chars: int) -> list[str]:
         for begin in range(len(lines)):
             runs = [tuple(lines[begin:end]) for end in range(begin + 1, len(lines) + 1)]
             for run in runs:
-                if run in seen and sum(len(line) for line in run if line.strip()) >= min_chars:
+                if run in seen and sum(map(count_words, run)) >= min_words:
                     gone |= set(range(begin, begin + len(run)))
             seen.update(runs)
         out.append("\n".join(line for k, line in enumerate(lines) if k not in gone))
     return out
 
 
-@pytest.mark.parametrize("min_chars", [60, 1])
-@pytest.mark.parametrize("longest_line", [3, 30, 90])
-def test_line_dedup_equals_brute_force(spark, longest_line, min_chars):
+@pytest.mark.parametrize("min_words", [12, 5, 1])
+@pytest.mark.parametrize("longest_line", [2, 7])
+def test_line_dedup_equals_brute_force(spark, longest_line, min_words):
     rng = random.Random(longest_line)
-    pool = ["", *("x" * rng.randrange(longest_line) + str(k) for k in range(12))]
+    pool = ["", *("x " * rng.randrange(longest_line) + str(k) for k in range(12))]
     texts: list[str] = []
-    for _ in range(60):
-        lines = rng.choices(pool, k=rng.randrange(1, 40))
+    for k in range(60):
+        lines = rng.choices(pool, k=rng.randrange(1, 40 if k % 20 else 200))
         if texts:
             source = rng.choice(texts).split("\n")
             begin = rng.randrange(len(source))
             lines[rng.randrange(len(lines)) :] = source[begin : begin + rng.randrange(1, 40)]
         texts.append("\n".join(lines))
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
-    found = remove_repeated_lines(docs, min_chars=min_chars).orderBy("doc_id").collect()
-    assert [row["text"] for row in found] == without_repeats(texts, min_chars)
+    # Partitions of uneven size: Spark reads the larger files of a table first, yet the first copy in this order stays.
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartitionByRange(7, "doc_id").sortWithinPartitions("doc_id")
+    found = remove_repeated_lines(docs, min_words=min_words).orderBy("doc_id").collect()
+    assert [row["text"] for row in found] == without_repeats(texts, min_words)
     kept = [len(row["text"].split("\n")) if row["text"] else 0 for row in found]
     assert all(len(text.split("\n")) - row["n_removed"] in (n, n + 1) for text, row, n in zip(texts, found, kept, strict=True))
 

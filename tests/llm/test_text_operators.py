@@ -56,6 +56,13 @@ def test_quality_counts_and_verdicts(spark):
     assert judge_quality(spark.createDataFrame([], DOC)).count() == 0
 
 
+def test_junk_is_not_its_own_reference(spark):
+    clean = [(k, prose("en", 300, k), "en") for k in range(30)]
+    junk = [(100 + k, " ".join(f"#{k}{j}%% |&" for j in range(200)), lang) for k, lang in enumerate(["xx", None, "yy"])]
+    found = {row["doc_id"]: row["kept"] for row in judge_quality(spark.createDataFrame(clean + junk, DOC)).collect()}
+    assert {doc_id for doc_id, kept in found.items() if kept} == set(range(30))
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     langs = ["de", "en", "es", "fr"]
     fit = [(k, prose(lang, 60, k), lang) for k, lang in enumerate(langs * 40)]
