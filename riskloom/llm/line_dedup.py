@@ -29,6 +29,12 @@ WHITE_SPACE = "\t\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006
 WORD = rf"[\p{{IsHan}}\p{{IsHiragana}}\p{{IsKatakana}}]|[^{WHITE_SPACE}\p{{IsHan}}\p{{IsHiragana}}\p{{IsKatakana}}]+"
 
 
+def _n_words(line: Column) -> Column:
+    """How many words a line has. Most letters of scripts without spaces take three bytes; only such lines need the pattern."""
+    parts = F.split(F.translate(line, WHITE_SPACE, " " * len(WHITE_SPACE)), " ")
+    return F.when(F.octet_length(line) > 2 * F.char_length(line), F.regexp_count(line, F.lit(WORD))).otherwise(F.size(F.array_remove(parts, "")))
+
+
 def _names(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The keys that occur more than once, with ``first``, the first position that has them."""
     return rows.groupBy(*keys).agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("_n")).filter("_n > 1").drop("_n")
@@ -133,7 +139,7 @@ def remove_repeated_lines(docs: DataFrame, text_col: str = "text", min_words: in
     lines = scratch.keep(
         split.select(
             _line_number(numbered).alias("at"), "doc", "pos",
-            F.when(F.col("_line").isNotNull(), F.xxhash64("_line")).alias("line"), F.regexp_count("_line", F.lit(WORD)).cast("bigint").alias("words"),
+            F.when(F.col("_line").isNotNull(), F.xxhash64("_line")).alias("line"), _n_words(F.col("_line")).cast("bigint").alias("words"),
         ),
         "lines",
     )
