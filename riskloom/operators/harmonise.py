@@ -112,8 +112,8 @@ def first_present(values: Column, positions: Column) -> Column:
     return F.try_element_at(F.filter(picked, lambda x: x.isNotNull()), F.lit(1))
 
 
-def pick_columns(rows: DataFrame, positions: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """Data rows as (upload_id, site_id, row_number, one raw text per column).
+def pick_columns(rows: DataFrame, positions: DataFrame, columns: tuple[str, ...], keep: tuple[str, ...] = ()) -> DataFrame:
+    """Data rows as (upload_id, site_id, row_number, the columns to keep, one raw text per column).
 
     Each column takes the first non-missing cell in header order among the
     headers that feed it. The per-file positions are joined by file (a small
@@ -123,7 +123,7 @@ def pick_columns(rows: DataFrame, positions: DataFrame, columns: tuple[str, ...]
 
     joined = with_file_table(rows, positions)
     return joined.select(
-        "upload_id", "site_id", "row_number",
+        "upload_id", "site_id", "row_number", *keep,
         *[first_present(F.col("values"), F.col("positions")[c]).alias(c) for c in columns],
     )
 
@@ -133,16 +133,16 @@ def canonical_positions(headers: DataFrame, sites: DataFrame) -> DataFrame:
     return column_positions(resolve(headers, sites), F.col("canonical"))
 
 
-def canonical_raw_rows(rows: DataFrame, headers: DataFrame, sites: DataFrame) -> DataFrame:
+def canonical_raw_rows(rows: DataFrame, headers: DataFrame, sites: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per data row: the raw text of each canonical column, first non-missing in header order.
 
     Every data row is kept, also one with no canonical column at all, so row
     counts here equal the files' row counts.
     """
-    return pick_columns(rows, canonical_positions(headers, sites), spec.COHORT_COLUMNS)
+    return pick_columns(rows, canonical_positions(headers, sites), spec.COHORT_COLUMNS, keep)
 
 
-def clean_rows(raw_rows: DataFrame, sites: DataFrame) -> DataFrame:
+def clean_rows(raw_rows: DataFrame, sites: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed, cleaned values of every data row, before dropping empty and repeated rows.
 
     Adds ``menopause_coded``, the menopause bit before the site's coding is
@@ -150,7 +150,7 @@ def clean_rows(raw_rows: DataFrame, sites: DataFrame) -> DataFrame:
     """
     reg = site_attributes(sites)
     joined = raw_rows.join(reg, "site_id", "left")
-    cols: list[Column] = [F.col("upload_id"), F.col("site_id"), F.col("row_number")]
+    cols: list[Column] = [F.col("upload_id"), F.col("site_id"), F.col("row_number"), *map(F.col, keep)]
     for name in spec.FEATURES:
         if name in spec.NUMERIC_FEATURES:
             cols.append(C.extract_number(F.col(name)).alias(name))
