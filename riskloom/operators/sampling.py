@@ -1,8 +1,9 @@
 """Stratified hold-out split and stratified cross-validation folds with exact quotas.
 
-Which rows are held out is decided by a seeded hash of the row id, ranked
-within each class, so the result does not depend on partitioning or row
-order. Class counts (one number per class) are the only values that reach
+Which rows are held out is decided by a seeded hash of the row's identity,
+ranked within each class, so the result does not depend on partitioning or row
+order. When the identity is made of the row's own values, nearly all rows keep
+their side and fold while others come and go. Class counts (one number per class) are the only values that reach
 the driver.
 """
 
@@ -38,18 +39,18 @@ def holdout_quotas(class_counts: dict[int, int], fraction: float = spec.TEST_FRA
     return quotas
 
 
-def seeded_hash(tag: str, seed: int = spec.SEED, id_col: str = "row_id"):
-    """A 64-bit hash of the row id under a seed and a purpose tag."""
-    return F.xxhash64(F.lit(seed), F.lit(tag), F.col(id_col))
+def seeded_hash(tag: str, seed: int = spec.SEED, identity: tuple[str, ...] = ("row_id",)):
+    """A 64-bit hash of the row's identity under a seed and a purpose tag."""
+    return F.xxhash64(F.lit(seed), F.lit(tag), *map(F.col, identity))
 
 
 def stratified_split(rows: DataFrame, label: str = spec.LABEL_COLUMN, fraction: float = spec.TEST_FRACTION,
-                     seed: int = spec.SEED) -> DataFrame:
+                     seed: int = spec.SEED, identity: tuple[str, ...] = ("row_id",)) -> DataFrame:
     """(row_id, label, split) with split 'test' for the held-out rows and 'train' for the rest."""
     counts = {r[label]: r["n"] for r in rows.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     quotas = holdout_quotas(counts, fraction)
     ranked = sequence(
-        rows.select("row_id", label).withColumn("_h", seeded_hash("split", seed)),
+        rows.select("row_id", label, seeded_hash("split", seed, identity).alias("_h")),
         key="_h",
         ties=["row_id"],
         partition_by=[label],
@@ -62,7 +63,7 @@ def stratified_split(rows: DataFrame, label: str = spec.LABEL_COLUMN, fraction:
 
 
 def stratified_folds(train_rows: DataFrame, label: str = spec.LABEL_COLUMN, k: int = spec.N_FOLDS,
-                     seed: int = spec.SEED) -> DataFrame:
+                     seed: int = spec.SEED, identity: tuple[str, ...] = ("row_id",)) -> DataFrame:
     """(row_id, label, fold): each class dealt round-robin over k folds in seeded-hash order.
 
     Each class starts where the previous class stopped, so the overall fold
@@ -74,7 +75,7 @@ def stratified_folds(train_rows: DataFrame, label: str = spec.LABEL_COLUMN, k: i
         offsets[c] = running % k
         running += counts[c]
     ranked = sequence(
-        train_rows.select("row_id", label).withColumn("_h", seeded_hash("fold", seed)),
+        train_rows.select("row_id", label, seeded_hash("fold", seed, identity).alias("_h")),
         key="_h",
         ties=["row_id"],
         partition_by=[label],

@@ -121,9 +121,9 @@ class Layers:
     @cached_property
     def split(self) -> DataFrame:
         def build() -> DataFrame:
-            split = stratified_split(self.labelled)
-            train = split.where(F.col("split") == "train")
-            folds = stratified_folds(train).select("row_id", "fold")
+            split = stratified_split(self.labelled, identity=spec.COHORT_COLUMNS)
+            train = self.labelled.join(split.where(F.col("split") == "train").select("row_id"), "row_id", "left_semi")
+            folds = stratified_folds(train, identity=spec.COHORT_COLUMNS).select("row_id", "fold")
             return split.join(folds, "row_id", "left")
 
         return materialize(self.spark, self.path("split"), build)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.ordering import sequence
@@ -76,3 +77,17 @@ def test_sequence_over_hash_range_buckets_matches_sorted_order(spark):
     result = {r["id"]: r["seq"] for r in got.collect()}
     expected = {i: pos for pos, (_, i) in enumerate(sorted((r["h"], r["id"]) for r in df.collect()))}
     assert result == expected
+
+
+def test_old_rows_keep_their_side_when_others_arrive(spark):
+    old = spark.range(4000).select(F.col("id").alias("value"), (F.col("id") % 3 == 0).cast("int").alias("cancer"))
+    new = spark.range(10_000, 10_200).select(F.col("id").alias("value"), (F.col("id") % 2).cast("int").alias("cancer"))
+
+    def sides(rows):
+        # The row ids change with every arrival, as ranks do.
+        numbered = rows.withColumn("row_id", F.row_number().over(Window.orderBy(F.xxhash64("value"))))
+        split = stratified_split(numbered, identity=("value",)).join(numbered.select("row_id", "value"), "row_id")
+        return {row["value"]: row["split"] for row in split.collect()}
+
+    before, after = sides(old), sides(old.unionByName(new))
+    assert sum(after[value] != side for value, side in before.items()) < 40
