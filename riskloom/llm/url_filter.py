@@ -7,6 +7,7 @@ expressions and Spark ML stages, so a page table is filtered in one scan without
 from __future__ import annotations
 
 from importlib import resources
+from itertools import cycle
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
@@ -26,6 +27,32 @@ DEFAULT_RULES = (
 )
 NGRAM_SIZES = (3, 4, 5)
 N_FEATURES = 1 << 14
+#: Each labelled URL is learned under all of these, as the end of a host tells little about what it serves.
+HOST_ENDINGS = (".com", ".net", ".org", ".info")
+#: Ordinary words of four languages. Harmless hosts and paths are made of such words, so they are learned as harmless.
+ORDINARY_WORDS = """
+account animal apartment arrival autumn balance basket between blanket bottle branch breakfast bridge brother building butter
+candle carpenter ceiling century chapter children chimney choice citizen climate coffee collection common company complete
+corner cotton country courage course culture curtain customer danger daughter decision degree different dinner direction
+distance doctor education electric engine evening exercise experience family farmer father festival finger flower
+forest freedom friend furniture garden general glass government grammar harvest health history holiday hospital industry
+island journey justice kitchen knowledge ladder language laundry leather letter library machine market material measure
+medicine memory method minute morning mother mountain museum nation nature neighbour number office opinion orange origin
+painting paper pattern pencil people picture planet pocket practice present problem question railway reason recipe region
+river science season shoulder silver sister society station street student summer teacher theory together tomorrow village
+arbeit bahnhof bildung brücke fenster garten geschichte gesundheit kirche mädchen nachbar reise schule sprache verein werkstatt
+atelier bibliothèque boulangerie campagne château enfants histoire jardin lumière maison médecin semaine travail voyage
+abuela camino ciudad cocina escuela familia iglesia jardín libro mañana montaña pueblo salud tierra trabajo ventana
+"""
+#: Words that gambling, adult, drug, advertising, loan and piracy sites put into their hosts and paths.
+UNWANTED_WORDS = """
+casino poker roulette blackjack jackpot slots bingo betting bets gamble lottery wager odds freespins bonus
+porn xxx sex adult nude naked erotic escorts camgirls webcams hookup milf hentai fetish teens
+viagra cialis levitra pills pharmacy steroids painkillers slimming
+ads adserver adtech advert banner popup popunder clicks affiliate sponsored tracker tracking
+payday loans cash forex crypto bitcoin getrich giveaway prizes claim cheap discount outlet replica
+crack keygen serial warez torrent pirate hack cheats malware spam backlinks followers phishing
+"""
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -51,21 +78,30 @@ def _grams(text: Column, mark: str) -> Column:
 
 
 def _features(urls: DataFrame, host: Column, path: Column) -> DataFrame:
+    host = F.regexp_replace(host, r"^www\.", "")
     grams = urls.withColumn("_grams", F.concat(_grams(host, "host "), _grams(path, "path ")))
     hashed = HashingTF(inputCol="_grams", outputCol="_features", numFeatures=N_FEATURES, binary=True).transform(grams)
     return hashed.drop("_grams")
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The labelled URLs that come with the library: (url, verdict)."""
+    """The labelled URLs that come with the library, and ones made of ordinary and of unwanted words: (url, verdict)."""
     lines = resources.files(__package__).joinpath("url_labels.txt").read_text("utf-8").split("\n")
     pairs = [line.split(" ", 1) for line in lines if line]
+    ordinary, unwanted = ORDINARY_WORDS.split(), UNWANTED_WORDS.split()
+    pairs += [("allow", f"https://{word}.org/{other}") for word, other in zip(ordinary, reversed(ordinary), strict=True)]
+    # One unwanted word outweighs the ordinary ones around it.
+    around = zip(cycle(unwanted), ordinary, reversed(ordinary))
+    pairs += [("block", f"https://{word}-{first}.{second}.org/{first}") for word, first, second in around]
+    pairs += [("block", f"https://{word}.org/{other}") for word, other in zip(unwanted, reversed(unwanted), strict=True)]
     rows = F.array(*[F.struct(F.lit(url).alias("url"), F.lit(verdict).alias("verdict")) for verdict, url in pairs])
     return spark.range(1, numPartitions=1).select(F.inline(rows))
 
 
 def fit_url_model(labelled: DataFrame) -> LogisticRegressionModel:
-    """Fit on (url, verdict) rows; class 1 is ``block``."""
+    """Fit on (url, verdict) rows, each under several host endings; class 1 is ``block``."""
+    endings = [F.regexp_replace("url", r"^([^/?#]*://[^/?#]*)\.[^./?#]+", f"$1{ending}") for ending in HOST_ENDINGS]
+    labelled = labelled.select(F.explode(F.array("url", *endings)).alias("url"), "verdict")
     rows = _features(labelled, url_host(F.col("url")), url_path(F.col("url")))
     rows = rows.select("_features", (F.col("verdict") == "block").cast("double").alias("_block"))
     return LogisticRegression(

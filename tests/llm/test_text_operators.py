@@ -157,3 +157,17 @@ def test_url_parts_rules_and_model(spark):
         host, path, rule, verdict = parts or ("", "", None, None)
         assert (row["host"], row["path"], row["rule"]) == (host, path, rule)
         assert row["verdict"] == verdict if verdict else row["verdict"] in ("allow", "block")
+
+
+def test_url_model_on_words_that_it_never_saw(spark):
+    """Made-up URLs; most of their words are in no label. The model is right on most of them, not on all."""
+    unwanted = ["http://freebets.win/promo", "https://nakedladies.tv/videos", "https://adtech-banners.net/serve", "https://quickloans.biz/approved",
+                "http://keygen-zone.org/crack", "https://casino-estrella.es/bono", "http://wettanbieter.bet/bonus", "http://pornhive.net/watch",
+                "https://cheap-perfume-outlet.shop/discount"]
+    harmless = ["https://www.villagechoir.org/rehearsals", "https://beekeeping.net/hives/winter", "https://stadtbibliothek-linden.de/oeffnungszeiten",
+                "https://www.dentist-harris.co.uk/contact", "https://philosophy.westbrook.edu/seminars/kant", "https://papers.robotics.org/2020/grasping",
+                "https://quilting-bee.org/blocks", "https://musee-du-jouet.fr/visite", "https://novelist.net/drafts"]
+    pages = spark.createDataFrame([(k, url) for k, url in enumerate(unwanted + harmless)], "page_id long, url string")
+    blocked = {row["page_id"] for row in filter_urls(pages, fit_url_model(labelled_urls(spark))).collect() if row["verdict"] == "block"}
+    assert len(blocked & set(range(len(unwanted)))) >= 7
+    assert len(blocked - set(range(len(unwanted)))) <= 2
