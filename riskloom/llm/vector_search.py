@@ -29,6 +29,8 @@ BLOCK_ROWS = 2048
 QUERY_ROWS = 1024
 #: Candidate blocks that are joined with one copy of the queries.
 BLOCKS_PER_SLOT = 4
+#: Copies of the queries for each core: enough to keep all cores busy, so that the copies grow no faster than the queries.
+SLOTS_PER_CORE = 4
 _PACKED = "block long, n long, width int, owns binary, ids binary, vectors binary"
 
 
@@ -159,20 +161,23 @@ def top_k_search(vectors: DataFrame, k: int = 5, every: int = 50, scale: float =
     rows = vectors.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
     blocks = scratch.keep(rows.mapInArrow(lambda b: _pack(b, scale, BLOCK_ROWS), _PACKED), "blocks")
     queries = scratch.keep(blocks.mapInArrow(lambda b: _pack_queries(b, every), _PACKED), "queries")
-    slots = min(max(blocks.count() // BLOCKS_PER_SLOT, 1), 2048)
+    slots = min(max(blocks.count() // BLOCKS_PER_SLOT, 1), SLOTS_PER_CORE * spark.sparkContext.defaultParallelism)
 
     def meet(queries: DataFrame) -> DataFrame:
-        """Every block of candidates beside every block of queries; a slot of candidates has its own copy of the queries."""
+        """Every block of candidates beside every block of queries; a slot of candidates has its own copy of the queries.
+
+        Spark judges the queries by their size before they are copied and would send all copies through its driver.
+        """
         copies = queries.select(*[F.col(c).alias(c if c == "cutoffs" else f"q_{c}") for c in queries.columns],
                                 F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("slot"))
-        return blocks.withColumn("slot", F.pmod(F.xxhash64("block"), F.lit(slots)).cast("int")).join(copies, "slot").drop("slot")
+        return blocks.withColumn("slot", F.pmod(F.xxhash64("block"), F.lit(slots)).cast("int")).join(copies.hint("merge"), "slot").drop("slot")
 
     cutoffs = (
         meet(queries).mapInArrow(lambda b: _first_cutoffs(b, k), "q_block long, at long, cutoff double")
         .groupBy("q_block", "at").agg(F.max("cutoff").alias("cutoff"))
         .groupBy("q_block").agg(F.collect_list(F.struct("at", "cutoff")).alias("cutoffs"))
     )
-    informed = queries.join(cutoffs, queries["block"] == cutoffs["q_block"], "left").drop("q_block")
+    informed = queries.join(cutoffs.hint("merge"), queries["block"] == cutoffs["q_block"], "left").drop("q_block")
     found = meet(informed).mapInArrow(lambda b: _collect(b, k), "own long, query_id long, vec_id long, score long")
     ranked = F.row_number().over(Window.partitionBy("own").orderBy(F.col("score").desc(), "vec_id"))
     return found.withColumn("rank", ranked).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -280,6 +280,12 @@ def test_best_matches_equal_brute_force(spark):
     assert found == sorted(expected)
 
 
+def test_copies_of_the_queries_are_not_broadcast(spark):
+    docs = spark.range(200).select(F.col("id").alias("vec_id"), F.array(F.col("id") / 100, F.lit(1.0)).alias("embedding"))
+    plan = top_k_search(docs)._jdf.queryExecution().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_fewer_candidates_than_asked_for(spark):
     schema = "vec_id long, embedding array<double>"
     assert top_k_search(spark.createDataFrame([], schema)).count() == 0
