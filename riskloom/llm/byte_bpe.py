@@ -81,20 +81,21 @@ class Encoder:
         # A pre-token that is itself in the vocabulary is that one id, even where merges would not reach it.
         size = self.pieces.get_piece_size() - 1
         names = [self.pieces.id_to_piece(k) for k in range(size)]
-        self.whole = {name: k for k, (name, ids) in enumerate(zip(names, self.pieces.encode(names), strict=True)) if ids != [k]}
-
-    def encode(self, text: str) -> bytes:
-        """The ids as 32-bit integers, one after another."""
-        parts = self.split(text)
-        new = [part for part in set(parts) if part not in self.known]
-        if new:
-            if len(self.known) > MEMORY_ENTRIES:
-                self.known.clear()
-                new = list(set(parts))
-            names = [mapped(part.encode()) for part in new]
-            for part, name, ids in zip(new, names, self.pieces.encode(names), strict=True):
-                self.known[part] = struct.pack(f"<{len(ids)}i", *ids) if name not in self.whole else struct.pack("<i", self.whole[name])
-        return b"".join(map(self.known.__getitem__, parts))
+        self.whole = {name: k for k, (name, ids) in enumerate(zip(names, self.pieces.encode(names, num_threads=1), strict=True)) if ids != [k]}
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as 32-bit integers, one after another."""
+        split = [self.split(text) for text in texts]
+        parts = set().union(*split)
+        new = list(parts.difference(self.known))
+        if len(self.known) > MEMORY_ENTRIES and new:
+            self.known.clear()
+            new = list(parts)
+        names = [mapped(part.encode()) for part in new]
+        # SentencePiece starts a pool of threads for each call unless told to use one; the tasks already fill the cores.
+        for part, name, ids in zip(new, names, self.pieces.encode(names, num_threads=1), strict=True):
+            self.known[part] = struct.pack(f"<{len(ids)}i", *ids) if name not in self.whole else struct.pack("<i", self.whole[name])
+        return [b"".join(map(self.known.__getitem__, parts)) for parts in split]
 
 
 def _encoding(spark: SparkSession, rank_file: str, pattern: str):
@@ -106,7 +107,7 @@ def _encoding(spark: SparkSession, rank_file: str, pattern: str):
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                encoded = [encoder.encode(text or "") for text in part.column(part.num_columns - 1).to_pylist()]
+                encoded = encoder.encode([text or "" for text in part.column(part.num_columns - 1).to_pylist()])
                 ends = np.cumsum([0, *(len(x) // 4 for x in encoded)]).astype(np.int32)
                 ids = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(encoded), np.int32))
                 kept = [part.column(k) for k in range(part.num_columns - 1)]

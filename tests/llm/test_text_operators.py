@@ -9,7 +9,7 @@ from collections import Counter
 
 import pytest
 
-from riskloom.llm.byte_bpe import RANK_FILE, SPLIT_PATTERN, decode_ids, encode_texts, read_ranks
+from riskloom.llm.byte_bpe import RANK_FILE, SPLIT_PATTERN, Encoder, decode_ids, encode_texts, read_ranks, sentencepiece_model
 from riskloom.llm.language_id import fit_languages, identify_languages
 from riskloom.llm.page_text import extract_main_text, fit_labeller, labelled_pages, leaf_blocks, main_text
 from riskloom.llm.quality_rules import COMMON_WORDS, judge_quality
@@ -103,6 +103,21 @@ def test_ids_equal_the_reference_tokenizer_and_decode_exactly(spark, rank_file):
         assert bytes(row["decoded"]) == text.encode()
 
 
+def test_texts_are_encoded_together_by_one_thread(rank_file):
+    encoder, calls = Encoder(sentencepiece_model(read_ranks(rank_file)), SPLIT_PATTERN), []
+
+    class Counted:
+        def encode(self, names, num_threads=-1):
+            calls.append(num_threads)
+            return pieces.encode(names, num_threads=num_threads)
+
+    pieces, encoder.pieces = encoder.pieces, Counted()
+    texts = ["one two", "", "two three"]
+    together = encoder.encode(texts)
+    assert calls == [1]
+    assert together == [encoder.encode([text])[0] for text in texts]
+
+
 def test_labelled_pages_are_relabelled_as_marked():
     labeller = fit_labeller(labelled_pages())
     wrong = total = 0
