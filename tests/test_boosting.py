@@ -5,13 +5,14 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from riskloom.operators.boosting import Fit, grow_together
+from riskloom.operators.boosting import BINS, Block, Fit, Tree, grow_together
 
 SETTINGS = {"n_estimators": 6, "max_depth": 3, "learning_rate": 0.1, "subsample": 1.0, "colsample": 1.0, "min_child_weight": 1.0, "gamma": 0.0}
 
@@ -64,3 +65,33 @@ def test_together_equals_one_by_one_and_block_by_block(rows, tmp_path):
     assert scores(blocks) == wanted
     assert sorted(map(tuple, blocks.losses.collect())) == sorted(map(tuple, together.losses.collect()))
     assert blocks.trees.count() == together.trees.count() == 2 * (6 + 4)
+
+
+def test_features_share_passes_over_the_rows():
+    rng = np.random.default_rng(5)
+    bins = np.stack([rng.integers(0, size, 40_000) for size in (32, 20, 2, 2, 3, 2, 9)], axis=1).astype(np.uint8)
+    fit = Fit(0, settings())
+    block = Block(np.arange(40_000), rng.integers(0, 2, 40_000).astype(float), [bins], [np.ones(40_000)], {0: fit}, 1)
+    assert len(block.joined[0]) == 2
+    tree = Tree.empty(3)
+    tree.feature[:2], tree.bin[:2] = [0, 6], [9, 4]  # the root and its left child split, the right child does not
+    for level in range(3):
+        node = tree.place(bins, level) - (2**level - 1)
+        found = block.sums(0, tree, level, 0)
+        for k in range(2**level):
+            for feature in range(7):
+                at = bins[node == k, feature]
+                assert found[k, feature, :, 0].tolist() == np.bincount(at, minlength=BINS).tolist()
+                assert found[k, feature, :, 2].tolist() == np.bincount(at, block.signs[node == k], BINS).tolist()
+
+
+def test_many_blocks_need_one_job_for_each_level(spark, rows, tmp_path):
+    def jobs(trees: int) -> int:
+        group = f"boosting-{trees}"
+        spark.sparkContext.setJobGroup(group, "")
+        views = [([F.col("a"), F.col("b")], F.lit(1.0))]
+        grow_together(rows, views, [Fit(0, settings(n_estimators=trees, max_depth=2))], f"{tmp_path}/{trees}", rows_per_block=300)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(7) - jobs(2) == 5 * 2
