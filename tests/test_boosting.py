@@ -95,3 +95,10 @@ def test_many_blocks_need_one_job_for_each_level(spark, rows, tmp_path):
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
 
     assert jobs(7) - jobs(2) == 5 * 2
+
+
+def test_a_loaded_model_makes_no_python_object_for_each_tree(rows, tmp_path):
+    grown = grow_together(rows, [([F.col("a"), F.col("b")], F.lit(1.0))], [Fit(0, settings(n_estimators=3, max_depth=2))], f"{tmp_path}/grown")
+    model = grown.save(0, f"{tmp_path}/model")
+    assert "trees" not in vars(model)  # where PySpark keeps them once they were made
+    assert (model.getNumTrees, model.getMaxDepth(), len(model.trees)) == (3, 2, 3)
