@@ -20,6 +20,15 @@ def test_extract_number_cases(spark):
     assert got == [45.0, 45.0, 23.0, 40.0, 3.0, -0.5, 1.2, 0.00001, None, None, None, 1.0, 60.0, 7.0, 5.0]
 
 
+def test_white_space_is_trimmed_without_a_pattern_for_each_cell(spark):
+    spaces = [chr(k) for k in range(0x3001) if chr(k).isspace() and not 0x1C <= k <= 0x1F]
+    letters = ["\u200b", "\x1c", "\u180e", "a"]
+    texts = [*(f"{x}a b{x}{x}" for x in spaces), *(f" {x} " for x in letters), "".join(spaces), None]
+    assert len(spaces) == 25
+    assert values(spark, C.strip_space, texts) == ["a b"] * 25 + letters + ["", None]
+    assert "regexp" not in str(C.strip_space("t"))
+
+
 def test_strict_number_rejects_partial_text(spark):
     got = values(spark, C.strict_number, [" 0.65 ", "0,75", "abc", "NaN", "", None, "1e-1", "Infinity"])
     assert got == [0.65, None, None, None, None, None, 0.1, None]
