@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import io
+import tracemalloc
 import zipfile
 
+import pyarrow as pa
 import pytest
 
 from riskloom.sources import intake
@@ -129,3 +131,26 @@ def test_parse_uploads_statuses_and_cells(spark):
         (1, 2, 1, "Age", "50"), (1, 2, 2, "BMI", None), (1, 2, 3, "Extra", None),
         (7, 1, 1, "Age", "30"),
     ]
+
+
+@pytest.mark.parametrize("kind", ["csv", "xlsx"])
+def test_a_long_file_is_decoded_a_few_rows_at_a_time(kind):
+    rows = [[f"{k} years", f"value {k}"] for k in range(20_000)]
+    data = make_xlsx([["Age", "Extra"], *rows]) if kind == "xlsx" else b"Age,Extra\n" + "\n".join(map(",".join, rows)).encode()
+    files = pa.RecordBatch.from_pydict({"upload_id": [1], "site_id": [2], "format": [kind], "content": [data]})
+    tracemalloc.start()
+    parts = list(intake._parse_partition(iter([files]), True))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert parts[0]["n_rows"].to_pylist() == [len(rows)]
+    assert [cells for part in parts[1:] for cells in part["cells"].to_pylist()] == rows
+    assert [k for part in parts[1:] for k in part["row_number"].to_pylist()] == list(range(1, len(rows) + 1))
+    assert peak < 2 * len(data) + 3_000_000  # the rows as Python lists take 6 MB, the sheet as a tree far more
+
+
+def test_rows_before_a_fault_do_not_count():
+    # A made-up file whose last line is damaged on purpose.
+    data = b"Age\n" + b"45\n" * 5_000 + b"\xff\n"
+    files = pa.RecordBatch.from_pydict({"upload_id": [1], "site_id": [2], "format": ["csv"], "content": [data]})
+    found = [row for part in intake._parse_partition(iter([files]), True) for row in part.to_pylist()]
+    assert [(row["record"], row["status"], row["reason"]) for row in found] == [("file", "unreadable", "not utf-8")]
