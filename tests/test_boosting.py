@@ -12,7 +12,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from riskloom.operators.boosting import BINS, Block, Fit, Tree, grow_together
+from riskloom.operators.boosting import BINS, Block, Fit, Tree, _whole_models, grow_together
 
 SETTINGS = {"n_estimators": 6, "max_depth": 3, "learning_rate": 0.1, "subsample": 1.0, "colsample": 1.0, "min_child_weight": 1.0, "gamma": 0.0}
 
@@ -102,3 +102,21 @@ def test_a_loaded_model_makes_no_python_object_for_each_tree(rows, tmp_path):
     model = grown.save(0, f"{tmp_path}/model")
     assert "trees" not in vars(model)  # where PySpark keeps them once they were made
     assert (model.getNumTrees, model.getMaxDepth(), len(model.trees)) == (3, 2, 3)
+
+
+def test_heavy_weights_are_added_up_exactly():
+    bins = (np.arange(3000) % 3).reshape(-1, 1).astype(np.uint8)
+    for weight in (1.5, 2.0**33):
+        block = Block(np.arange(3000), np.ones(3000), [bins], [np.full(3000, weight)], {0: Fit(0, settings())}, 1)
+        assert block.sums(0, Tree.empty(3), 0, 0)[0, 0, :4].tolist() == [[1000, 1000 * weight, 1000 * weight]] * 3 + [[0, 0, 0]]
+
+
+def test_a_tree_takes_few_passes_over_the_rows(monkeypatch):
+    rng = np.random.default_rng(5)
+    bins = np.stack([rng.integers(0, size, 40_000) for size in (32, 20, 2, 2, 3, 2, 9)], axis=1).astype(np.uint8)
+    block = Block(np.arange(40_000), rng.integers(0, 2, 40_000).astype(float), [bins], [np.ones(40_000)], {0: Fit(0, settings(n_estimators=1))}, 1)
+    counted, bincount = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda at, *rest: counted.append(len(at)) or bincount(at, *rest))
+    _whole_models(block, 7)
+    # Two groups of features, and two sums for each: all rows at the root, at most half of them on each further level.
+    assert sum(counted) <= 2 * 2 * 40_000 * (1 + 2 / 2)
