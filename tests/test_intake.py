@@ -154,3 +154,12 @@ def test_rows_before_a_fault_do_not_count():
     files = pa.RecordBatch.from_pydict({"upload_id": [1], "site_id": [2], "format": ["csv"], "content": [data]})
     found = [row for part in intake._parse_partition(iter([files]), True) for row in part.to_pylist()]
     assert [(row["record"], row["status"], row["reason"]) for row in found] == [("file", "unreadable", "not utf-8")]
+
+
+def test_more_to_decode_means_more_tasks(spark, monkeypatch):
+    files = [(k, 1, f"intake/a/{k}.csv", 8, bytearray(b"a,b\n1,2\n")) for k in range(40)]  # made up
+    uploads = spark.createDataFrame(files, "upload_id long, site_id long, path string, length long, content binary").coalesce(1)
+    cores = spark.sparkContext.defaultParallelism
+    assert intake.parse_uploads(uploads).rdd.getNumPartitions() == cores
+    monkeypatch.setattr(intake, "BYTES_PER_TASK", 320 // (2 * cores))
+    assert intake.parse_uploads(uploads).rdd.getNumPartitions() >= 2 * cores
