@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -120,3 +121,15 @@ def test_a_tree_takes_few_passes_over_the_rows(monkeypatch):
     _whole_models(block, 7)
     # Two groups of features, and two sums for each: all rows at the root, at most half of them on each further level.
     assert sum(counted) <= 2 * 2 * 40_000 * (1 + 2 / 2)
+
+
+def test_growing_needs_little_memory_beside_the_rows():
+    rng = np.random.default_rng(5)
+    bins = np.stack([rng.integers(0, size, 400_000) for size in (32, 20, 2, 2, 3, 2, 9)], axis=1).astype(np.uint8)
+    fit = Fit(0, settings(n_estimators=2, subsample=0.9))
+    block = Block(np.arange(400_000), rng.integers(0, 2, 400_000).astype(float), [bins], [np.ones(400_000)], {0: fit}, 1)
+    tracemalloc.start()
+    _whole_models(block, 7)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 75 * 400_000
