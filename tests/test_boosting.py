@@ -133,3 +133,16 @@ def test_growing_needs_little_memory_beside_the_rows():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 75 * 400_000
+
+
+def test_a_million_rows_need_no_job_for_each_level(spark, tmp_path):
+    made = spark.range(600_000).select(F.col("id").alias("row_id"), (F.col("id") % 9).cast("double").alias("a"), (F.col("id") % 9 > 5).cast("int").alias("cancer"))
+
+    def jobs(trees: int) -> int:
+        group = f"one-block-{trees}"
+        spark.sparkContext.setJobGroup(group, "")
+        grow_together(made, [([F.col("a")], F.lit(1.0))], [Fit(0, settings(n_estimators=trees, max_depth=2))], f"{tmp_path}/{trees}")
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(4) == jobs(1)
