@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom import session, spec
-from riskloom.plans import cohort_jobs, intake_jobs, model_jobs, outcome_jobs, request_jobs
+from riskloom.plans import cohort_jobs, intake_jobs, model_jobs, outcome_jobs, request_jobs, trace_jobs
 from riskloom.plans.drift_jobs import request_drift_report
 from riskloom.plans.layers import Layers
 from riskloom.plans.site_matrix_jobs import site_feature_matrix
@@ -113,6 +113,13 @@ def test_unseen_sites_are_dealt_evenly_and_keep_their_rows(spark, tables_small,
         assert row["roc_auc"] is None or (0 < row["positives"] < row["n_rows"] and 0 <= row["roc_auc"] <= 1)
 
 
+def test_training_without_a_group_of_sites_joins_its_rows_once(spark, tables_small, workspace_root, monkeypatch):
+    plans, fit = [], trace_jobs.fit_model
+    monkeypatch.setattr(trace_jobs, "fit_model", lambda rows, params: plans.append(rows._jdf.queryExecution().toString()) or fit(rows, params))
+    unseen_site_validation(spark, tables_small, dict(TINY_MODEL, max_depth=2))
+    assert plans and not any("Join" in plan for plan in plans)
+
+
 def test_the_better_model_is_promoted_and_the_saved_one_stays(spark, tables_small, workspace_root):
     run = model_jobs.ModelRun(spark, tables_small, TINY_MODEL).ensure()
     found = {row["model"]: row for row in outcome_jobs.retrain_with_outcomes(spark, tables_small, TINY_MODEL).collect()}
